@@ -9,22 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureflow.functions.vectors import all_finite, usable_vector
 from featureflow.sources.tables import latest_per_key
 
 FEATURE_COLUMNS = ["path", "label", "features", "model_id", "source_mtime", "computed_at"]
 ROW_KEY = ["path", "model_id", "computed_at"]
 
 
-def all_finite(arr: Column) -> Column:
-    """True when no element is null, NaN or infinite."""
-    return ~F.exists(arr, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-
-
-def usable_vector(arr: Column, width: int) -> Column:
-    """Non-null, exactly ``width`` values, all finite."""
-    return arr.isNotNull() & (F.size(arr) == width) & all_finite(arr)
-
-
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Feature rows with exact repeats removed."""
     return rows.dropDuplicates(ROW_KEY)
