@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureflow.functions import paths
+from featureflow.session import materialise
 from featureflow.sources.tables import current_files, latest_per_key
 
 
@@ -90,7 +91,7 @@ def add_row_id(df: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` depends on partitioning, so a re-evaluated plan could
     number rows differently; a reliable checkpoint fixes the ids once.
     """
-    return df.withColumn("row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return materialise(df.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def preview(df: DataFrame, n: int = 20, order_by: str = "path") -> DataFrame:

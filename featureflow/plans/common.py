@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.operators import corpus
-from featureflow.session import checkpoint_root
+from featureflow.session import materialise
 from featureflow.sources.tables import read_table
 
 log = logging.getLogger("featureflow")
@@ -18,16 +18,6 @@ TRAINING_ROOT = f"{CORPUS_ROOT}/Training"
 DEFAULT_SEED = 42
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the cluster's checkpoint folder.
-
-    Lost executors then cost a re-read of the checkpoint, never a recomputation of an
-    expensive upstream plan such as image featurisation.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def model_row(spark: SparkSession, data_dir: str, model_id: int | None = None) -> Row:
     """The registered model ``model_id``, or the one with status 'active'.
 

@@ -164,3 +164,106 @@ def project_result_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored feature rows in the result layout, exact repeats once."""
     rows = features.distinct_rows(read_table(spark, data_dir, "feature_rows"))
     return rows.select("path", "label", "features", "model_id", "computed_at")
+
+
+# DuckDB SQL stating what the listing queries above return, over the tables as views.
+# Shared pieces: the current version of each path, and the visible, non-empty files
+# directly in a class folder '<root>/<split>/<label>/<name>'.
+_CURRENT_SQL = """
+    SELECT path, modificationTime, length FROM (
+        SELECT path, modificationTime, length,
+               row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC) AS rn
+        FROM image_files) WHERE rn = 1"""
+
+_CLASS_FILES_SQL = f"""
+    SELECT path, modificationTime, length,
+           string_split(path, '/')[5] AS split,
+           string_split(path, '/')[-2] AS label,
+           string_split(path, '/')[-1] AS name
+    FROM ({_CURRENT_SQL})
+    WHERE starts_with(path, 's3a://example-produce-corpus/fruit-set/')
+      AND len(string_split(path, '/')) = 7
+      AND NOT (starts_with(string_split(path, '/')[-1], '_') OR starts_with(string_split(path, '/')[-1], '.'))
+      AND length > 0"""
+
+_TRAINING_SOURCES_SQL = f"""
+    SELECT path, length,
+           'Images/' || replace(substr(path, length('s3a://example-produce-corpus/fruit-set/Training/') + 1), ' ', '_') AS key
+    FROM ({_CURRENT_SQL})
+    WHERE starts_with(path, 's3a://example-produce-corpus/fruit-set/Training/')
+      AND NOT (starts_with(string_split(path, '/')[-1], '_') OR starts_with(string_split(path, '/')[-1], '.'))
+      AND length > 0"""
+
+LABEL_FROM_PATH_SQL = """
+SELECT DISTINCT path, string_split(path, '/')[-2] AS label FROM image_files"""
+
+LABEL_AND_NAME_SQL = """
+SELECT DISTINCT path, string_split(path, '/')[-2] AS label, string_split(path, '/')[-1] AS name FROM image_files"""
+
+NORMALISE_LABEL_SQL = """
+SELECT label, replace(label, ' ', '_') AS normalised
+FROM (SELECT DISTINCT string_split(path, '/')[-2] AS label FROM image_files)"""
+
+SPLIT_FROM_PATH_SQL = """
+SELECT DISTINCT path,
+       string_split(substr(path, length('s3a://example-produce-corpus/fruit-set/') + 1), '/')[1] AS split
+FROM image_files WHERE starts_with(path, 's3a://example-produce-corpus/fruit-set/')"""
+
+FILTER_FILE_NAMES_SQL = """
+SELECT DISTINCT path, string_split(path, '/')[-1] AS name
+FROM image_files WHERE contains(string_split(path, '/')[-1], '.jpg')"""
+
+DISTINCT_LABELS_SQL = f"""
+SELECT DISTINCT label FROM ({_CLASS_FILES_SQL}) WHERE split = 'Training'"""
+
+FILES_BY_LABEL_SQL = f"""
+SELECT label, list_sort(list(DISTINCT name)) AS files, count(DISTINCT name)::BIGINT AS n
+FROM ({_CLASS_FILES_SQL}) WHERE split = 'Training' GROUP BY label"""
+
+CLASS_BALANCE_SQL = f"""
+SELECT split, label, n_files, bytes, n_files / sum(n_files) OVER (PARTITION BY split) AS share
+FROM (SELECT split, label, count(*)::BIGINT AS n_files, sum(length)::BIGINT AS bytes
+      FROM ({_CLASS_FILES_SQL}) GROUP BY split, label)"""
+
+PREVIEW_SQL = f"""
+SELECT path, string_split(path, '/')[-2] AS label, length, modificationTime
+FROM ({_CURRENT_SQL}) ORDER BY path LIMIT 20"""
+
+LIST_FILES_SQL = f"""
+SELECT path, string_split(path, '/')[-2] AS label, string_split(path, '/')[-1] AS name, length, modificationTime
+FROM ({_CURRENT_SQL})
+WHERE starts_with(path, 's3a://example-produce-corpus/fruit-set/')
+  AND NOT (starts_with(string_split(path, '/')[-1], '_') OR starts_with(string_split(path, '/')[-1], '.'))
+  AND length > 0"""
+
+OBJECT_KEY_SQL = """
+SELECT DISTINCT path,
+       'Images/' || replace(substr(path, length('s3a://example-produce-corpus/fruit-set/Training/') + 1), ' ', '_') AS key
+FROM image_files WHERE starts_with(path, 's3a://example-produce-corpus/fruit-set/Training/')"""
+
+MISSING_KEYS_SQL = f"""
+SELECT path, key FROM ({_TRAINING_SOURCES_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM store_objects o WHERE o.key = s.key)"""
+
+VERIFY_PUBLISHED_FILES_SQL = f"""
+SELECT s.path, s.key,
+       CASE WHEN o.key IS NULL THEN 'missing' WHEN o.size = s.length THEN 'match' ELSE 'size_mismatch' END AS status
+FROM ({_TRAINING_SOURCES_SQL}) s LEFT JOIN store_objects o ON o.key = s.key"""
+
+RESTRICT_TO_LABELS_SQL = f"""
+WITH top AS (
+    SELECT label FROM ({_CLASS_FILES_SQL}) WHERE split = 'Training'
+    GROUP BY label ORDER BY count(*) DESC, label LIMIT 2)
+SELECT path, string_split(path, '/')[-2] AS label, length
+FROM ({_CURRENT_SQL}) WHERE string_split(path, '/')[-2] IN (SELECT label FROM top)"""
+
+PROJECT_RESULT_COLUMNS_SQL = """
+SELECT DISTINCT ON (path, model_id, computed_at) path, label, features, model_id, computed_at FROM feature_rows"""
+
+CURRENT_FILE_VERSIONS_SQL = """
+SELECT path, modificationTime, length, content, versions, rows FROM (
+    SELECT path, modificationTime, length, content,
+           count(DISTINCT modificationTime) OVER (PARTITION BY path)::INT AS versions,
+           count(*) OVER (PARTITION BY path)::INT AS rows,
+           row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC) AS rn
+    FROM image_files) WHERE rn = 1"""

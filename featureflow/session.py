@@ -32,6 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialise(df):
+    """Cut the lineage with a reliable checkpoint in the cluster's checkpoint folder.
+
+    Lost executors then cost a re-read of the checkpoint, never a recomputation of an
+    expensive upstream plan such as image featurisation or a random draw.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder URI below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,0 +1,84 @@
+"""Tables kept as numbered Parquet snapshots, for jobs that upsert and must survive restarts.
+
+A table folder holds ``snapshot=<n>`` sub-folders. A snapshot counts once Spark's
+``_SUCCESS`` marker is in it, so a job stopped mid-write leaves an incomplete folder
+that readers skip and the next run overwrites. Every upsert reads the latest
+committed snapshot and writes the next number, which makes reruns idempotent: a rerun
+of snapshot n reads snapshot n-1 again and writes the same rows.
+
+A folder holding plain Parquet files and no snapshots is read as snapshot 0, so an
+existing table can be adopted as it is.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+
+from featureflow.sources.files import arrow_uri
+
+
+def _filesystem(uri: str):
+    from pyarrow import fs as pafs
+
+    return pafs.FileSystem.from_uri(arrow_uri(uri))
+
+
+def committed_snapshots(uri: str) -> list[int]:
+    """Numbers of the committed snapshots of the table at ``uri``, ascending."""
+    from pyarrow import fs as pafs
+
+    filesystem, root = _filesystem(uri)
+    if filesystem.get_file_info(root).type == pafs.FileType.NotFound:
+        return []
+    found = []
+    for info in filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
+        name = posixpath.basename(info.path)
+        if info.type == pafs.FileType.Directory and name.startswith("snapshot="):
+            marker = filesystem.get_file_info(posixpath.join(info.path, "_SUCCESS"))
+            if marker.type == pafs.FileType.File:
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def plain_parquet_files(uri: str) -> list[str]:
+    """URIs of the Parquet files directly in ``uri`` (an adopted table), not in snapshots."""
+    from pyarrow import fs as pafs
+
+    filesystem, root = _filesystem(uri)
+    if filesystem.get_file_info(root).type != pafs.FileType.Directory:
+        return []
+    base = uri.rstrip("/")
+    return sorted(
+        f"{base}/{posixpath.basename(info.path)}"
+        for info in filesystem.get_file_info(pafs.FileSelector(root))
+        if info.type == pafs.FileType.File and info.path.endswith(".parquet")
+    )
+
+
+def latest_version(uri: str) -> int | None:
+    """The latest committed snapshot number, 0 for an adopted table, None when empty."""
+    numbers = committed_snapshots(uri)
+    if numbers:
+        return numbers[-1]
+    return 0 if plain_parquet_files(uri) else None
+
+
+def read_version(spark: SparkSession, uri: str, version: int | None, schema: str) -> DataFrame:
+    """Snapshot ``version`` of the table (an empty frame of ``schema`` when None)."""
+    if version is None:
+        return spark.createDataFrame([], schema)
+    if version == 0 and not committed_snapshots(uri):
+        return spark.read.schema(schema).parquet(*plain_parquet_files(uri))
+    return spark.read.schema(schema).parquet(f"{uri.rstrip('/')}/snapshot={version}")
+
+
+def read_latest(spark: SparkSession, uri: str, schema: str) -> DataFrame:
+    """The latest committed snapshot of the table, or an empty frame."""
+    return read_version(spark, uri, latest_version(uri), schema)
+
+
+def write_version(df: DataFrame, uri: str, version: int) -> None:
+    """Write snapshot ``version``, replacing an incomplete earlier attempt at that number."""
+    df.write.mode("overwrite").parquet(f"{uri.rstrip('/')}/snapshot={version}")

@@ -39,3 +39,13 @@ def current_files(listing: DataFrame, columns: list[str] | None = None) -> DataF
     scan unless asked for.
     """
     return latest_per_key(listing, ["path"], "modificationTime", columns)
+
+
+def with_current_bytes(chosen: DataFrame, listing: DataFrame) -> DataFrame:
+    """Attach the current ``content`` of each chosen path from a corpus listing.
+
+    The listing is first cut to the chosen paths with a semi-join, so only their rows,
+    not the whole corpus's bytes, reach the per-path version ranking.
+    """
+    rows = listing.join(chosen.select("path"), "path", "left_semi")
+    return chosen.join(current_files(rows, ["path", "content"]), "path")
