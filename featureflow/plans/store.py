@@ -68,4 +68,4 @@ LATE_STORE_EVENTS_SQL = f"""
 SELECT request_id, key, sequencer, event_time, first_received_at,
        (epoch_us(first_received_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
 FROM ({_DEDUPED_EVENTS_SQL})
-WHERE epoch_us(first_received_at) - epoch_us(event_time) > 3600 * 1000000"""
+WHERE epoch_us(first_received_at) - epoch_us(event_time) > 3600000000::BIGINT"""
