@@ -24,7 +24,8 @@ def norm(v, digits=6):
         return ("null",)
     if isinstance(v, (float, np.floating)):
         if math.isnan(v):
-            return ("nan",)
+            # toPandas turns a null in an integer column into NaN; compare both as null
+            return ("null",)
         return round(float(v), digits)
     if isinstance(v, (np.integer,)):
         return int(v)
