@@ -61,11 +61,14 @@ def object_key(path: ColumnOrName, root: str, prefix: str = "Images/") -> Column
 
 
 def file_extension(name: ColumnOrName) -> Column:
-    """Lower-cased text after the name's last '.'; '' if none or if the only '.' leads."""
+    """Lower-cased text after the name's last '.'; '' if none or if the only '.' leads.
+
+    A null name has a null extension.
+    """
     n = _col(name)
     last = F.substring_index(n, ".", -1)
     has_ext = F.locate(".", n, 2) > 0
-    return F.when(has_ext, F.lower(last)).otherwise(F.lit(""))
+    return F.when(has_ext, F.lower(last)).when(n.isNotNull(), F.lit(""))
 
 
 def decode_url_key(key: ColumnOrName) -> Column:
