@@ -45,6 +45,33 @@ def class_folder_files(listing: DataFrame, root: str, split: str | None = None,
     return with_label_and_name(out)
 
 
+def duplicate_content(listing: DataFrame, root: str) -> DataFrame:
+    """Class-folder files whose bytes equal another file's, with how widely each copy spreads.
+
+    One row per such file: path, split, label, digest (SHA-256 of the bytes, hex), copies
+    (files with that digest), n_labels and n_splits (distinct labels and splits among them).
+    The digest is taken in the scan stage, so the version ranking and every later shuffle
+    move 64 hex characters per file instead of its bytes. The small (path, split, label,
+    digest) table is checkpointed, then counted per digest with partial aggregation; a
+    digest shared by a third of the corpus is still one aggregate row, and adaptive
+    execution sizes the join back to the files at run time.
+    """
+    hashed = listing.select("path", "modificationTime", "length", F.sha2(F.col("content"), 256).alias("digest"))
+    files = materialise(
+        class_folder_files(hashed, root, None, ["path", "length", "digest"]).select("path", "split", "label", "digest")
+    )
+    groups = (
+        files.groupBy("digest")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("label").alias("n_labels"),
+            F.count_distinct("split").alias("n_splits"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    return files.join(groups, "digest").select("path", "split", "label", "digest", "copies", "n_labels", "n_splits")
+
+
 def files_below(listing: DataFrame, root: str, columns: list[str] | None = None) -> DataFrame:
     """Current, visible, non-empty files at any depth below ``root``, with label and name."""
     keep = columns or ["path", "modificationTime", "length"]
@@ -129,5 +156,5 @@ def filter_file_names(df: DataFrame, text: str = ".jpg") -> DataFrame:
 __all__ = [
     "with_label_and_name", "class_folder_files", "files_below", "distinct_paths", "distinct_labels",
     "files_by_label", "class_balance", "add_row_id", "preview", "file_versions", "restrict_to_labels",
-    "filter_file_names", "latest_per_key",
+    "filter_file_names", "latest_per_key", "duplicate_content",
 ]

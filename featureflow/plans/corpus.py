@@ -166,6 +166,16 @@ def project_result_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("path", "label", "features", "model_id", "computed_at")
 
 
+def duplicate_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-folder files of the corpus whose bytes also appear under another path.
+
+    Identical images in Training and Test leak test data into the fit, and one image
+    filed under two labels teaches the model two answers; ``n_splits`` and ``n_labels``
+    show which of these a group of copies is.
+    """
+    return corpus.duplicate_content(read_table(spark, data_dir, "image_files"), CORPUS_ROOT)
+
+
 # DuckDB SQL stating what the listing queries above return, over the tables as views.
 # Shared pieces: the current version of each path, and the visible, non-empty files
 # directly in a class folder '<root>/<split>/<label>/<name>'.
@@ -267,3 +277,22 @@ SELECT path, modificationTime, length, content, versions, rows FROM (
            count(*) OVER (PARTITION BY path)::INT AS rows,
            row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC) AS rn
     FROM image_files) WHERE rn = 1"""
+
+DUPLICATE_CONTENT_SQL = """
+WITH current AS (
+    SELECT path, length, content FROM (
+        SELECT path, length, content,
+               row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC) AS rn
+        FROM image_files) WHERE rn = 1),
+files AS (
+    SELECT path, string_split(path, '/')[5] AS split, string_split(path, '/')[-2] AS label,
+           sha256(content) AS digest
+    FROM current
+    WHERE starts_with(path, 's3a://example-produce-corpus/fruit-set/')
+      AND len(string_split(path, '/')) = 7
+      AND NOT (starts_with(string_split(path, '/')[-1], '_') OR starts_with(string_split(path, '/')[-1], '.'))
+      AND length > 0),
+groups AS (
+    SELECT digest, count(*) AS copies, count(DISTINCT label) AS n_labels, count(DISTINCT split) AS n_splits
+    FROM files GROUP BY digest HAVING count(*) > 1)
+SELECT path, split, label, digest, copies, n_labels, n_splits FROM files JOIN groups USING (digest)"""

@@ -22,6 +22,7 @@ CASES = {
     "restrict_to_labels": (corpus.restrict_to_labels, corpus.RESTRICT_TO_LABELS_SQL),
     "project_result_columns": (corpus.project_result_columns, corpus.PROJECT_RESULT_COLUMNS_SQL),
     "current_file_versions": (corpus.current_file_versions, corpus.CURRENT_FILE_VERSIONS_SQL),
+    "duplicate_content": (corpus.duplicate_content, corpus.DUPLICATE_CONTENT_SQL),
     "orphan_features": (features.orphan_features, features.ORPHAN_FEATURES_SQL),
     "store_usage": (store.store_usage, store.STORE_USAGE_SQL),
     "decode_event_keys": (store.decode_event_keys, store.DECODE_EVENT_KEYS_SQL),
