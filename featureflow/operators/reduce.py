@@ -119,26 +119,36 @@ def _dense_axes(vectors: DataFrame, vcol: str, std: np.ndarray, k: int) -> tuple
     return np.maximum(values[order], 0.0), vecs[:, order], float(np.trace(cov))
 
 
-def _distributed_axes(vectors: DataFrame, vcol: str, std: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray, float]:
-    from pyspark.mllib.linalg import Vectors as MLlibVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
+def _distributed_axes(vectors: DataFrame, vcol: str, n: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """(std, variances, axes, total) from the Lanczos SVD of the centred, scaled rows.
 
-    centred = (
-        StandardScaler(inputCol=vcol, outputCol="_centred", withMean=True, withStd=True)
-        .fit(vectors)
-        .transform(vectors)
-        .select("_centred")
-    )
-    rows = centred.rdd.map(lambda r: MLlibVectors.fromML(r[0]))
-    matrix = RowMatrix(rows, numRows=n, numCols=len(std))
-    matrix._java_matrix_wrapper._java_model.rows().persist()
-    svd = matrix.computeSVD(k, computeU=False)
-    matrix._java_matrix_wrapper._java_model.rows().unpersist(False)
+    One scaler pass gives the means and deviations; the rows then stay in the JVM as a
+    DataFrame of vectors that ``RowMatrix`` reads directly, so no 100k-wide row is ever
+    pickled through Python.
+    """
+    from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
+
+    scaler = StandardScaler(inputCol=vcol, outputCol="_centred", withMean=True, withStd=True).fit(vectors)
+    std = np.nan_to_num(np.asarray(scaler.std.toArray(), dtype=float), nan=0.0)
+    centred = MLUtils.convertVectorColumnsFromML(scaler.transform(vectors).select("_centred"), "_centred")
+    matrix = RowMatrix(centred, numRows=n, numCols=len(std))
+    rows = matrix._java_matrix_wrapper._java_model.rows()
+    rows.persist(_memory_and_disk(vectors.sparkSession))
+    try:
+        svd = matrix.computeSVD(k, computeU=False)
+    finally:
+        rows.unpersist(False)
     sing = np.asarray(svd.s.toArray(), dtype=float)
     axes = np.asarray(svd.V.toArray(), dtype=float)
     if axes.shape[1] < k:
         raise ReductionError(f"only {axes.shape[1]} of {k} axes converged")
-    return sing**2 / (n - 1), axes, float(np.count_nonzero(std > 0))
+    return std, sing**2 / (n - 1), axes, float(np.count_nonzero(std > 0))
+
+
+def _memory_and_disk(spark: SparkSession):
+    """Memory first, spilling to disk: wide rows must not fail a fit when memory is short."""
+    return spark.sparkContext._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
 
 
 def fit(df: DataFrame, column: str, k: int = 6) -> ReductionModel:
@@ -148,19 +158,26 @@ def fit(df: DataFrame, column: str, k: int = 6) -> ReductionModel:
     materialised, since the fit reads it several times.
     """
     vectors = df.select(array_to_vector(F.col(column)).alias("_v"))
-    n, std = _column_stats(vectors, "_v")
-    if n < 2:
-        raise ReductionError(f"need at least 2 rows to fit, got {n}")
-    width = len(std)
-    if k > width:
-        raise ReductionError(f"k = {k} exceeds the vector width {width}")
+    first = df.select(F.size(F.col(column))).first()
+    width = int(first[0]) if first is not None else 0
     if width <= DENSE_WIDTH_LIMIT:
+        n, std = _column_stats(vectors, "_v")
+        _check_fit(n, k, width)
         variances, axes, total = _dense_axes(vectors, "_v", std, k)
     else:
-        variances, axes, total = _distributed_axes(vectors, "_v", std, n, k)
+        n = df.count()
+        _check_fit(n, k, width)
+        std, variances, axes, total = _distributed_axes(vectors, "_v", n, k)
     return ReductionModel(std, sign_fixed(axes), variances, total, n)
 
 
+def _check_fit(n: int, k: int, width: int) -> None:
+    if n < 2:
+        raise ReductionError(f"need at least 2 rows to fit, got {n}")
+    if k > width:
+        raise ReductionError(f"k = {k} exceeds the vector width {width}")
+
+
 def _arrow_batch_rows(spark: SparkSession, width: int) -> None:
     """Keep Arrow batches of wide vectors near ``ARROW_BATCH_BYTES``."""
     rows = max(1, ARROW_BATCH_BYTES // max(1, width * 8))
