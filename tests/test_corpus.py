@@ -38,3 +38,30 @@ def test_duplicate_content(spark):
     h = got[f"{ROOT}/Training/C3/h3.jpg"]
     assert (h.copies, h.n_labels, h.n_splits, h.split, h.label) == (400, 7, 1, "Training", "C3")
     assert f"{ROOT}/Training/B/b.jpg" not in got and f"{ROOT}/Training/D/d.jpg" not in got
+
+
+def test_manifest_flags(spark):
+    from featureflow.plans import jobs
+    from tests.imagefiles import png_bytes, random_rgb
+
+    good = png_bytes(random_rgb(3, 3, 1))
+    rows = [(f"{ROOT}/Training/A/ok.JPG", 0, b"not an image")] * 5     # five copies of an old version
+    rows += [
+        (f"{ROOT}/Training/A/ok.JPG", 2, good),                         # the current version decodes
+        (f"{ROOT}/Training/A/ok.JPG", 1, good),
+        (f"{ROOT}/Test/B/.hidden", 0, good),
+        (f"{ROOT}/Training/A/deep/x.png", 0, good),
+        (f"{ROOT}/Training/C/empty.jpg", 0, b""),
+        (f"{ROOT}/Training/C/bad.jpg", 0, b"\x89PNG truncated"),
+    ]
+    got = {r.path: r for r in jobs.manifest(listing(spark, rows), ROOT).collect()}
+    ok = got[f"{ROOT}/Training/A/ok.JPG"]
+    assert (ok.split, ok.label, ok.name, ok.extension, ok.versions, ok.decodable, ok.length) == (
+        "Training", "A", "ok.JPG", "jpg", 3, True, len(good))
+    assert ok.modificationTime == T0 + dt.timedelta(days=2)
+    hidden = got[f"{ROOT}/Test/B/.hidden"]
+    assert hidden.hidden and hidden.extension == "" and not hidden.nested
+    assert got[f"{ROOT}/Training/A/deep/x.png"].nested
+    empty = got[f"{ROOT}/Training/C/empty.jpg"]
+    assert empty.empty and not empty.decodable
+    assert not got[f"{ROOT}/Training/C/bad.jpg"].decodable and len(got) == 5
