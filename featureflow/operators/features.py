@@ -62,6 +62,25 @@ def current_features(rows: DataFrame, models: DataFrame, corpus_paths: DataFrame
     return latest_per_key(usable, ["path", "model_id"], "computed_at", FEATURE_COLUMNS)
 
 
+def class_centroids(current: DataFrame) -> DataFrame:
+    """Per (model, label, dimension) of current feature rows: files, mean and sample deviation.
+
+    Each vector is exploded to (dimension, value) in the same stage that starts the
+    aggregate, so only per-group partial sums and counts cross the shuffle; a class that
+    holds most of the corpus is folded map-side like any other. Comparing one label's
+    rows across models shows classes whose features move between model versions.
+    """
+    return (
+        current.select("model_id", "label", F.posexplode("features").alias("dim", "value"))
+        .groupBy("model_id", "label", "dim")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+        )
+    )
+
+
 def features_by_model(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """Per model id in either table: rows, paths, valid rows and latest write."""
     valid = usable_vector(F.col("features"), width) & F.col("label").isNotNull()

@@ -48,6 +48,11 @@ def current_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*features.FEATURE_COLUMNS)
 
 
+def class_feature_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, class and dimension of the current feature rows: files, mean and spread."""
+    return features.class_centroids(current_feature_rows(spark, data_dir))
+
+
 def current_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the current feature table as Parquet and return it as read back."""
     folder = target or new_scratch_folder(spark, "current-features")

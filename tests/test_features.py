@@ -71,3 +71,40 @@ def test_orphans_and_stale(spark):
 def test_model_rows_keeps_latest_usable(spark):
     got = [(r.path, r.computed_at) for r in features.model_rows(rows(spark), 1, 2).orderBy("path").collect()]
     assert got == [("gone", ts(1)), ("p1", ts(3)), ("p3", ts(1))]
+
+
+def test_class_centroids_against_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    made = [(f"hot{i}", "Hot", rng.normal(size=3).astype(np.float32).tolist(), 1, ts(0), ts(1)) for i in range(300)]
+    made += [(f"cold{i}", "Cold", rng.normal(size=3).astype(np.float32).tolist(), m, ts(0), ts(1))
+             for i in range(4) for m in (1, 2)]
+    made += [("solo", "Solo", [1.0, -2.0, 0.5], 1, ts(0), ts(1))]   # one file: no deviation
+    made += [("hot0", "Hot", [9e9, 9e9, 9e9], 1, ts(0), ts(0))]      # older row of a path, replaced
+    made += [("bad", "Hot", [1.0, float("inf"), 2.0], 1, ts(0), ts(1)), ("nolabel", None, [1.0, 1.0, 1.0], 1, ts(0), ts(1))]
+    table = spark.createDataFrame(made, ROW_SCHEMA)
+    paths = spark.createDataFrame([(r[0],) for r in made], "path string")
+    current = features.current_features(table, models(spark), paths, 3)
+    got = {(r.model_id, r.label, r.dim): r for r in features.class_centroids(current).collect()}
+
+    kept = {}
+    for path, label, vec, model, _, at in made:
+        ok = label is not None and np.all(np.isfinite(vec)) and model in (1, 2)
+        if ok and ((path, model) not in kept or at > kept[(path, model)][2]):
+            kept[(path, model)] = (label, np.asarray(vec, dtype=np.float64), at)
+    groups = {}
+    for (path, model), (label, vec, _) in kept.items():
+        groups.setdefault((model, label), []).append(vec)
+    assert len(got) == 3 * len(groups) == 12
+    for (model, label), vecs in groups.items():
+        m = np.vstack(vecs)
+        for d in range(3):
+            r = got[(model, label, d)]
+            assert r.files == len(vecs)
+            assert np.isclose(r.mean, m[:, d].mean(), rtol=1e-9, atol=1e-12)
+            if len(vecs) == 1:
+                assert r.stddev is None
+            else:
+                assert np.isclose(r.stddev, m[:, d].std(ddof=1), rtol=1e-9)
+    assert got[(1, "Hot", 0)].files == 300

@@ -41,3 +41,19 @@ def test_query_matches_sql(spark, name, tables):
     got = query(spark, data_dir).toPandas()
     expected = duck(data_dir).execute(sql).df()
     assert_same(got, expected, digits=5)
+
+
+def test_class_feature_centroids_brute_force(spark, sf001):
+    import numpy as np
+
+    current = features.current_feature_rows(spark, sf001).select("model_id", "label", "features").collect()
+    groups = {}
+    for r in current:
+        groups.setdefault((r.model_id, r.label), []).append(np.asarray(r.features, dtype=np.float64))
+    got = features.class_feature_centroids(spark, sf001).collect()
+    assert groups and len(got) == sum(len(v[0]) for v in groups.values())
+    for r in got:
+        m = np.vstack(groups[(r.model_id, r.label)])[:, r.dim]
+        assert r.files == len(m)
+        assert np.isclose(r.mean, m.mean(), rtol=1e-9, atol=1e-12)
+        assert (r.stddev is None) if len(m) == 1 else np.isclose(r.stddev, m.std(ddof=1), rtol=1e-9, atol=1e-12)
