@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureflow.llm import quality_rules
+from featureflow.llm import personal_data, quality_rules
 from featureflow.sources.tables import read_table
 
 
@@ -18,3 +18,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document."""
+    return personal_data.detect_personal_data(read_table(spark, data_dir, "documents"))
