@@ -29,6 +29,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+class Remembered(dict):
+    """Values of a function by argument, for the arguments used lately.
+
+    When ``size`` new ones have come in, the older half is forgotten. Long arguments are
+    computed each time, so the memory has a bound.
+    """
+
+    LONGEST = 64
+
+    def __init__(self, compute: Callable, size: int):
+        super().__init__()
+        self._compute, self._size, self._older = compute, size, {}
+
+    def __missing__(self, key: str):
+        if (value := self._older.get(key)) is None:
+            value = self._compute(key)
+        if len(key) <= self.LONGEST:
+            if len(self) >= self._size:
+                self._older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 def slices(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part's texts take a bounded amount of memory.
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureflow.llm import personal_data, quality_rules
+from featureflow.llm import bpe, personal_data, quality_rules, token_counts
+from featureflow.llm.common import tokenizer_file
 from featureflow.sources.tables import read_table
 
 
@@ -23,3 +24,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data in every document."""
     return personal_data.detect_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the 50k byte-level vocabulary, decode it, and give digests of both."""
+    return bpe.verify_round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's tokens in the 49k vocabulary with word ends."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
