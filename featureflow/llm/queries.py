@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureflow.llm import bpe, personal_data, quality_rules, token_counts
+from featureflow.llm import bpe, personal_data, quality_rules, simhash, token_counts
 from featureflow.llm.common import tokenizer_file
 from featureflow.sources.tables import read_table
 
@@ -34,3 +34,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens in the 49k vocabulary with word ends."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near copies among all documents: three-word shingles, at most two differing bits."""
+    return simhash.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
