@@ -175,6 +175,16 @@ def _encode(content: bytes):
     return columns
 
 
+def _encode_checked(content: bytes):
+    encoder = Encoder(content)
+
+    def columns(texts: list[str | None]):
+        ids = [encoder.encode(t) for t in texts]
+        return [ids, list(map(len, ids)), [encoder.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]]
+
+    return columns
+
+
 def _decode(content: bytes):
     vocabulary = Vocabulary(content)
 
@@ -208,6 +218,11 @@ def encode_texts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     return map_texts(docs, _encode, tokenizer, {"ids": pa.list_(pa.int32())})
 
 
+def encode_checked(docs: DataFrame, tokenizer: bytes) -> DataFrame:
+    """``encode_texts`` with ``n_tokens`` and ``restored``: whether decoding the ids gives the text back."""
+    return map_texts(docs, _encode_checked, tokenizer, {"ids": pa.list_(pa.int32()), "n_tokens": pa.int64(), "restored": pa.bool_()})
+
+
 def decode_texts(encoded: DataFrame, tokenizer: bytes) -> DataFrame:
     """``doc_id`` and ``text`` for the ``ids`` of each row; null ids give an empty text."""
     return map_texts(encoded.select("doc_id", encoded["ids"].alias("text")), _decode, tokenizer, {"text": pa.string()})

@@ -116,3 +116,11 @@ def judge_quality(docs: DataFrame, thresholds: list[tuple[str, float | None, flo
     """
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measure_texts(docs).withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & within_thresholds(thresholds))
+
+
+def keep_good_texts(docs: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, in their own columns."""
+    # The optimizer moves a filter below the steps it depends on and writes them out at every
+    # use. It leaves a filter in place whose column depends on where the row stands.
+    verdict = F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))
+    return judge_quality(docs).select(*docs.columns, verdict.alias("_kept")).where("_kept").drop("_kept")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureflow.llm import bpe, personal_data, quality_rules, simhash, token_counts
+from featureflow.llm import bpe, decontamination, personal_data, quality_rules, simhash, token_counts
 from featureflow.llm.common import tokenizer_file
 from featureflow.sources.tables import read_table
 
@@ -39,3 +39,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near copies among all documents: three-word shingles, at most two differing bits."""
     return simhash.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain to at least four fifths."""
+    return decontamination.find_contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
