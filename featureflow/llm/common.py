@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featureflow.session import ship_package
 
@@ -22,6 +23,14 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_ROWS = 512
 SLICE_BYTES = 4 << 20
 
+#: A table of this many narrow rows is small enough to send to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """Mark a materialised table for broadcast if its rows are few; joins shuffle it otherwise."""
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a tokenizer's file in ``folder`` (default: the TOKENIZER_DIR variable)."""

@@ -17,19 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureflow.llm.common import sent_if_small
 from featureflow.session import materialise
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
-#: A table of this many narrow rows is small enough to send to every executor.
-BROADCAST_ROWS = 500_000
-
-
-def _sent_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialised table for broadcast if its rows are few; joins shuffle it otherwise."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
-
 
 def _with_words(table: DataFrame) -> DataFrame:
     """Add ``words``: runs of letters and digits in lower case; rows too short for a shingle go."""
@@ -68,19 +61,19 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: float =
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     items = items.select("item_id", "text").distinct()
-    sketches = _sent_if_small(materialise(sketch_items(items, containment)))
+    sketches = sent_if_small(materialise(sketch_items(items, containment)))
     found = _with_words(docs).select("doc_id", F.explode(_shingles(F.xxhash64)).alias("hash")).join(sketches, "hash")
-    candidates = _sent_if_small(materialise(found.select("doc_id").distinct()))
+    candidates = sent_if_small(materialise(found.select("doc_id").distinct()))
 
     shingles = F.array_distinct(_shingles(_as_text))
     parts = _with_words(items).select("item_id", F.xxhash64("text").alias("version"), shingles.alias("shingles"))
     parts = materialise(parts.select("item_id", "version", F.size("shingles").alias("of"), F.explode("shingles").alias("shingle")))
     suspects = _with_words(docs.join(candidates, "doc_id", "left_semi")).select("doc_id", F.explode(shingles).alias("shingle"))
-    shared = suspects.join(_sent_if_small(parts), "shingle").distinct().groupBy("doc_id", "item_id", "version").agg((F.count("*") / F.first("of")).alias("containment"))
+    shared = suspects.join(sent_if_small(parts), "shingle").distinct().groupBy("doc_id", "item_id", "version").agg((F.count("*") / F.first("of")).alias("containment"))
     return shared.where(F.col("containment") >= containment).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents that contain no benchmark item, in all their columns; rows without an id stay."""
     found = materialise(find_contained_items(docs, items, containment).select("doc_id").distinct())
-    return docs.join(_sent_if_small(found), "doc_id", "left_anti")
+    return docs.join(sent_if_small(found), "doc_id", "left_anti")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureflow.llm import bpe, decontamination, personal_data, quality_rules, simhash, token_counts
+from featureflow.llm import bpe, decontamination, language_mix, personal_data, quality_model, quality_rules, samples, simhash, token_counts
 from featureflow.llm.common import tokenizer_file
 from featureflow.sources.tables import read_table
 
@@ -44,3 +44,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the benchmark items that documents contain to at least four fifths."""
     return decontamination.find_contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three of four folds."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = samples.fold(4) == 2
+    model = language_mix.fit_languages(docs.where(~held_out))
+    return language_mix.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learning from four of five folds of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), samples.fold(5) == 0
+    model = quality_model.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality_model.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
