@@ -7,8 +7,9 @@ one operator's full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from featureflow.llm import bpe, decontamination, language_mix, personal_data, quality_model, quality_rules, samples, simhash, token_counts
+from featureflow.llm import bpe, decontamination, language_mix, personal_data, quality_model, quality_rules, repeated_passages, samples, simhash, token_counts
 from featureflow.llm.common import tokenizer_file
 from featureflow.sources.tables import read_table
 
@@ -59,3 +60,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), samples.fold(5) == 0
     model = quality_model.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return quality_model.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 13 words or more that an earlier document also has."""
+    kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
