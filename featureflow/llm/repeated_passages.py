@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureflow.llm.common import sent_if_small, slices
-from featureflow.session import materialise, ship_package
+from featureflow.session import materialise, new_folder, ship_package
 
 WINDOW = 13
 #: Words of the groups among which a window's minimiser is chosen.
@@ -33,6 +33,9 @@ LONGEST_RUN = 256
 #: Different strings from which on a bucket is split.
 CROWD = 1000
 
+#: Bytes of packed strings among which a task combines copies before they travel.
+COMBINED_BYTES = 32 << 20
+
 #: The bit set of shared minimisers has 2 ** FILTER_BITS bits. The fuller it is, the more
 #: strings travel that need not; it never holds back one that must.
 FILTER_BITS = 26
@@ -103,6 +106,23 @@ def _shared_minimisers(docs: DataFrame) -> np.ndarray:
     return bits
 
 
+def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join equal strings of a task's rows, a bounded amount at a time."""
+    held = []
+
+    def combined():
+        table = pa.Table.from_batches(held).group_by(["bucket", "run", "packed"]).aggregate([("low", "min"), ("high", "max")])
+        held.clear()
+        yield from table.rename_columns(["bucket", "run", "packed", "low", "high"]).to_batches()
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) > COMBINED_BYTES:
+            yield from combined()
+    if held:
+        yield from combined()
+
+
 def _windows(packed: str) -> Column:
     """The windows of a packed string, in order."""
     words = F.split(packed, " ")
@@ -119,19 +139,26 @@ def _split_crowded(runs: DataFrame) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` and ``starts``, the windows that also start in a document with a smaller id.
+    """Passages of documents whose windows also start in a document with a smaller id.
+
+    One row per document with its ``doc_id``, ``version``, and ``begins`` and ``ends``, the first
+    word of each passage and that of its last window.
 
     ``version`` is the text's hash, which tells rows with the same id apart. Documents without
-    such a window have no row.
+    such a passage have no row.
     """
     ship_package(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("version"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, start long, bucket long, packed string"
     packed = docs.mapInArrow(functools.partial(_pack_runs, _shared_minimisers(docs)), schema)
-    runs = _split_crowded(materialise(packed.withColumn("run", F.xxhash64("packed"))))
-
-    strings = runs.groupBy("bucket", "run", "packed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    windows = strings.repartition("bucket").select("bucket", "run", "low", "high", F.posexplode(_windows("packed")).alias("step", "window"))
+    folder = new_folder(docs.sparkSession, "packed-windows")
+    packed.withColumn("run", F.xxhash64("packed")).write.parquet(folder)
+    runs = _split_crowded(docs.sparkSession.read.parquet(folder))
+
+    strings = runs.select("bucket", "run", "packed", F.col("doc_id").alias("low"), F.col("doc_id").alias("high"))
+    strings = strings.mapInArrow(_combine_copies, strings.schema).repartition("bucket")
+    strings = strings.groupBy("bucket", "run", "packed").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    windows = strings.select("bucket", "run", "low", "high", F.posexplode(_windows("packed")).alias("step", "window"))
     equal = Window.partitionBy("bucket", "window")
     counted = windows.select("bucket", "run", "step", F.min("low").over(equal).alias("first"), F.max("high").over(equal).alias("last"))
     hits = materialise(counted.where("first < last").groupBy("bucket", "run").agg(F.collect_list(F.struct("step", "first")).alias("hits")))
@@ -139,18 +166,21 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     later = F.filter("hits", lambda h: h["first"] < F.col("doc_id"))
     found = runs.select("doc_id", "version", "start", "bucket", "run").join(hits, ["bucket", "run"])
     starts = found.select("doc_id", "version", F.transform(later, lambda h: F.col("start") + h["step"]).alias("starts")).where(F.size("starts") > 0)
-    return starts.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = starts.groupBy("doc_id", "version").agg(F.array_sort(F.flatten(F.collect_list("starts"))).alias("starts"))
+    apart = lambda i: F.coalesce(F.get("starts", i) - F.get("starts", i - 1) > WINDOW, F.lit(True))
+    begins, ends = F.filter("starts", lambda _, i: apart(i)), F.filter("starts", lambda _, i: apart(i + 1))
+    return starts.select("doc_id", "version", begins.alias("begins"), ends.alias("ends"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             totals, removed, kept = [], [], []
-            for words, starts in zip(_split(part.column(1)), part.column(2), strict=True):
+            for words, begins, ends in zip(_split(part.column(1)), part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
                 keeps = np.ones(len(words), bool)
-                if starts.is_valid:
-                    windows = np.unique(starts.values.to_numpy())
-                    keeps[(windows[:, None] + np.arange(WINDOW)).ravel()] = False
+                if begins:
+                    for begin, end in zip(begins, ends, strict=True):
+                        keeps[begin : end + WINDOW] = False
                     words = [w for w, keep in zip(words, keeps.tolist(), strict=True) if keep]
                 totals.append(len(keeps))
                 removed.append(len(keeps) - len(words))
@@ -165,7 +195,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Kept words are joined by one space. A null text counts as empty, a document without an id
     is kept whole, and rows that share an id don't count as repeats of each other.
     """
-    repeats = find_repeats(docs)
+    repeats = sent_if_small(materialise(find_repeats(docs)))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).join(repeats, ["doc_id", "version"], "left")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
-    return texts.select("doc_id", "text", "starts").mapInArrow(_remove, schema)
+    return texts.select("doc_id", "text", "begins", "ends").mapInArrow(_remove, schema)
