@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm import bpe, decontamination, language_mix, personal_data, quality_model, quality_rules, repeated_passages, samples, simhash, token_counts
+from featureflow.llm import bpe, decontamination, language_mix, personal_data, quality_model, quality_rules, repeated_passages, samples, simhash, token_counts, toxicity
 from featureflow.llm.common import tokenizer_file
 from featureflow.sources.tables import read_table
 
@@ -66,3 +66,10 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 13 words or more that an earlier document also has."""
     kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, learning from three of four folds of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), samples.fold(4) == 2
+    weights = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
