@@ -22,10 +22,14 @@ from featureflow.llm.language_mix import BUCKETS, word_grams
 from featureflow.llm.samples import labelled_sample
 
 WINDOW, STRIDE = 48, 32
-WORD_BUCKETS = 1 << 14
+WORD_BUCKETS = 1 << 17
 EMBEDDING, STATE = 12, 12
 
-EPOCHS, BATCH, RATE, DECAY = 6, 32, 0.01, 1e-3
+#: A step's windows are drawn evenly from both labels: in early rounds from all windows, later
+#: from the worst of each text, looked for anew in each round.
+EARLY_ROUNDS, ROUNDS, STEPS, BATCH, RATE, DECAY = 3, 6, 120, 64, 0.01, 1e-3
+#: A word has an embedding of its own if at least this many texts of the sample have it.
+LEAST_TEXTS = 8
 SEED = 11
 
 #: Words embedded and windows scored at once.
@@ -72,7 +76,7 @@ def new_weights() -> Weights:
     draw = lambda scale, *shape: random.normal(scale=scale, size=shape).astype(np.float32)
     return {
         "words": draw(0.1, WORD_BUCKETS, EMBEDDING),
-        "letters": draw(0.3, BUCKETS, EMBEDDING),
+        "letters": draw(0.1, BUCKETS, EMBEDDING),
         # per direction: input, state and constant parts of the update, reset and new-state gates
         "input": draw(0.3, 2, 2 * EMBEDDING, 3 * STATE),
         "state": draw(0.3, 2, STATE, 3 * STATE),
@@ -147,44 +151,53 @@ def _places(first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return first + np.minimum(step, length - 1), step < length
 
 
-def worst_windows(weights: Weights, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each text with a word: its number, and its worst window's logit, first word and length."""
+def score_windows(weights: Weights, words: Words) -> np.ndarray:
+    """Logits of all windows."""
     text, first, length = words.windows()
     if not len(text):
-        return text, np.zeros(0), first, length
+        return np.zeros(0)
     blocks = [np.arange(a, min(a + WORD_BLOCK, len(words.words))) for a in range(0, len(words.words), WORD_BLOCK)]
     embedded = np.concatenate([words.embed(weights, at) for at in blocks])
     logits = np.empty(len(text))
     for a in range(0, len(text), WINDOW_BLOCK):
         places, present = _places(first[a : a + WINDOW_BLOCK], length[a : a + WINDOW_BLOCK])
         logits[a : a + WINDOW_BLOCK] = forward(weights, embedded[places], present)[0]
-    order = np.lexsort([-logits, text])
+    return logits
+
+
+def worst_windows(weights: Weights, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and number of words of each text's worst window."""
+    text, first, length = words.windows()
+    order = np.lexsort([-score_windows(weights, words), text])
     worst = order[np.diff(text[order], prepend=-1) > 0]
-    return text[worst], logits[worst], first[worst], length[worst]
+    return text[worst], first[worst], length[worst]
 
 
 def train(texts: list[str], toxic: np.ndarray) -> Weights:
     """Fit the network to texts and their labels, 1 for toxic, by Adam steps."""
     random, weights, words = np.random.default_rng(SEED), new_weights(), Words(texts)
     mean, spread = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
+    found = np.unique(np.repeat(np.arange(len(texts)), words.counts) * WORD_BUCKETS + words.words) % WORD_BUCKETS
+    common = np.bincount(found, minlength=WORD_BUCKETS)[:, None] >= LEAST_TEXTS
+    weights["words"] *= common
     done = 0
-    for epoch in range(EPOCHS):
-        text, _, first, length = worst_windows(weights, words)
-        order = random.permutation(len(text))
-        for a in range(0, len(order), BATCH):
-            chosen = order[a : a + BATCH]
+    for part in range(ROUNDS):
+        text, first, length = words.windows() if part < EARLY_ROUNDS else worst_windows(weights, words)
+        _, label, rows = np.unique(toxic[text], return_inverse=True, return_counts=True)
+        for _ in range(STEPS if len(text) else 0):
+            chosen = random.choice(len(text), BATCH, p=1 / rows[label] / len(rows))
             places, present = _places(first[chosen], length[chosen])
             at = places.ravel()
-            inputs = words.embed(weights, at).reshape(*places.shape, -1)
-            logits, seen = forward(weights, inputs, present)
+            logits, seen = forward(weights, words.embed(weights, at).reshape(*places.shape, -1), present)
             slopes, to_inputs = backward(weights, seen, ((_sigmoid(logits) - toxic[text[chosen]]) / len(chosen)).astype(np.float32))
             to_inputs = to_inputs.reshape(len(at), -1)
             grams, _, lengths = words.grams_of(at)
             slopes["words"], slopes["letters"] = np.zeros_like(weights["words"]), np.zeros_like(weights["letters"])
             np.add.at(slopes["words"], words.words[at], to_inputs[:, :EMBEDDING])
             np.add.at(slopes["letters"], grams, np.repeat(to_inputs[:, EMBEDDING:] / lengths[:, None], lengths, axis=0))
+            slopes["words"] *= common
             done += 1
-            rate = RATE * (1 - epoch / EPOCHS)
+            rate = RATE * (1 - done / (ROUNDS * STEPS + 1))
             for k, slope in slopes.items():
                 mean[k] += 0.1 * (slope - mean[k])
                 spread[k] += 0.01 * (slope * slope - spread[k])
@@ -207,8 +220,8 @@ def _score(payload: bytes):
     def columns(texts: list[str | None]):
         scores = np.zeros(len(texts))
         if weights:
-            text, logits, _, _ = worst_windows(weights, Words(texts))
-            scores[text] = _sigmoid(logits)
+            words = Words(texts)
+            np.maximum.at(scores, words.windows()[0], _sigmoid(score_windows(weights, words)))
         return [scores]
 
     return columns
