@@ -111,9 +111,9 @@ def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     held = []
 
     def combined():
-        table = pa.Table.from_batches(held).group_by(["bucket", "run", "packed"]).aggregate([("low", "min"), ("high", "max")])
+        table = pa.Table.from_batches(held).group_by(["bucket", "packed"]).aggregate([("low", "min"), ("high", "max")])
         held.clear()
-        yield from table.rename_columns(["bucket", "run", "packed", "low", "high"]).to_batches()
+        yield from table.rename_columns(["bucket", "packed", "low", "high"]).to_batches()
 
     for batch in batches:
         held.append(batch)
@@ -152,13 +152,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, start long, bucket long, packed string"
     packed = docs.mapInArrow(functools.partial(_pack_runs, _shared_minimisers(docs)), schema)
     folder = new_folder(docs.sparkSession, "packed-windows")
-    packed.withColumn("run", F.xxhash64("packed")).write.parquet(folder)
-    runs = _split_crowded(docs.sparkSession.read.parquet(folder))
+    packed.write.parquet(folder)
+    runs = _split_crowded(docs.sparkSession.read.parquet(folder).withColumn("run", F.xxhash64("packed")))
 
-    strings = runs.select("bucket", "run", "packed", F.col("doc_id").alias("low"), F.col("doc_id").alias("high"))
+    strings = runs.select("bucket", "packed", F.col("doc_id").alias("low"), F.col("doc_id").alias("high"))
     strings = strings.mapInArrow(_combine_copies, strings.schema).repartition("bucket")
-    strings = strings.groupBy("bucket", "run", "packed").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    windows = strings.select("bucket", "run", "low", "high", F.posexplode(_windows("packed")).alias("step", "window"))
+    strings = strings.groupBy("bucket", "packed").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    windows = strings.select("bucket", F.xxhash64("packed").alias("run"), "low", "high", F.posexplode(_windows("packed")).alias("step", "window"))
     equal = Window.partitionBy("bucket", "window")
     counted = windows.select("bucket", "run", "step", F.min("low").over(equal).alias("first"), F.max("high").over(equal).alias("last"))
     hits = materialise(counted.where("first < last").groupBy("bucket", "run").agg(F.collect_list(F.struct("step", "first")).alias("hits")))
