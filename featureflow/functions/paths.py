@@ -85,6 +85,10 @@ def top_level_prefix(key: ColumnOrName) -> Column:
     return F.substring_index(_col(key), "/", 1)
 
 
-def hex_order_key(hex_text: ColumnOrName, width: int = 32) -> Column:
-    """A string that sorts like the hexadecimal number it spells (up to ``width`` digits)."""
-    return F.lpad(F.upper(_col(hex_text)), width, "0")
+def hex_order_key(hex_text: ColumnOrName) -> Column:
+    """A string that sorts like the hexadecimal number it spells, of any length.
+
+    The number of digits comes first, without leading zeros: a longer number is greater.
+    """
+    digits = F.regexp_replace(F.upper(_col(hex_text)), "^0+", "")
+    return F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)

@@ -46,7 +46,7 @@ def validate_rows(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
 
 def model_rows(rows: DataFrame, model_id: int, width: int) -> DataFrame:
     """One usable row per path for ``model_id``: valid vector, latest ``computed_at``."""
-    kept = distinct_rows(rows.where(F.col("model_id") == model_id)).where(usable_vector(F.col("features"), width))
+    kept = rows.where((F.col("model_id") == model_id) & usable_vector(F.col("features"), width))
     return latest_per_key(kept, ["path"], "computed_at", FEATURE_COLUMNS)
 
 
@@ -54,8 +54,7 @@ def current_features(rows: DataFrame, models: DataFrame, corpus_paths: DataFrame
     """Per (path, model) the latest usable row: valid vector, label set, registered model,
     and a path that exists in the corpus."""
     usable = (
-        distinct_rows(rows)
-        .where(usable_vector(F.col("features"), width) & F.col("label").isNotNull())
+        rows.where(usable_vector(F.col("features"), width) & F.col("label").isNotNull())
         .join(models.select("model_id").distinct(), "model_id", "left_semi")
         .join(corpus_paths.select("path").distinct(), "path", "left_semi")
     )

@@ -11,9 +11,10 @@ Two facts keep the fit on Spark's JVM side and independent of the row count:
   vectors (zero rows and columns for constant dimensions). ``Correlation.corr`` builds it
   with one partial aggregate per task and a tree reduce, so only a d x d matrix reaches
   the driver, whose size depends on the width alone.
-* Above ``DENSE_WIDTH_LIMIT`` dimensions even d x d is too large, and the axes come from
-  ``RowMatrix.computeSVD`` on centred, scaled rows. Its distributed Lanczos iteration
-  keeps only a few d-long vectors on the driver.
+* For vectors so wide that even d x d is too large, ``method="distributed"`` takes the axes
+  from ``RowMatrix.computeSVD`` on centred, scaled rows. Its distributed Lanczos iteration
+  keeps only a few d-long vectors on the driver. Both methods return k orthonormal axes,
+  also when the rows span fewer directions; the axes beyond those have variance 0.
 
 Signs are fixed so that each axis's largest-magnitude loading is positive (ties go to
 the lowest index), which makes results reproducible across engines and runs.
@@ -25,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,9 +36,6 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from featureflow.functions.vectors import vector_problem
 
-DENSE_WIDTH_LIMIT = 4096
-ARROW_BATCH_BYTES = 128 << 20
-
 
 class ReductionError(ValueError):
     """The input cannot be reduced: too few rows, k above the width, or bad vectors."""
@@ -88,18 +86,20 @@ def sign_fixed(axes: np.ndarray) -> np.ndarray:
     return out
 
 
-def validate_vectors(df: DataFrame, column: str, width: int) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (valid, rejected); rejected rows carry a ``reason``.
+def tag_vectors(df: DataFrame, column: str, width: int) -> DataFrame:
+    """Add ``reason``: what is wrong with the vector, or null for a valid one.
 
     A valid vector is non-null, exactly ``width`` long and holds only finite values.
-    Both outputs come from one expression over the input, so callers should
-    materialise the input first when it is expensive to recompute.
     """
-    reason = vector_problem(F.col(column), width)
-    tagged = df.withColumn("_vector_problem", reason)
-    good = tagged.where(F.col("_vector_problem").isNull()).drop("_vector_problem")
-    bad = tagged.where(F.col("_vector_problem").isNotNull()).withColumnRenamed("_vector_problem", "reason")
-    return good, bad
+    return df.withColumn("reason", vector_problem(F.col(column), width))
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split tagged rows into (valid, rejected); rejected rows keep their ``reason``.
+
+    Materialise the tagged rows first, so that they are read and checked only once.
+    """
+    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
 def _column_stats(vectors: DataFrame, vcol: str) -> tuple[int, np.ndarray]:
@@ -134,16 +134,23 @@ def _distributed_axes(vectors: DataFrame, vcol: str, n: int, k: int) -> tuple[np
     centred = MLUtils.convertVectorColumnsFromML(scaler.transform(vectors).select("_centred"), "_centred")
     matrix = RowMatrix(centred, numRows=n, numCols=len(std))
     rows = matrix._java_matrix_wrapper._java_model.rows()
+    if not std.any():
+        return std, np.zeros(k), np.eye(len(std), k), 0.0
     rows.persist(_memory_and_disk(vectors.sparkSession))
     try:
         svd = matrix.computeSVD(k, computeU=False)
     finally:
         rows.unpersist(False)
     sing = np.asarray(svd.s.toArray(), dtype=float)
-    axes = np.asarray(svd.V.toArray(), dtype=float)
-    if axes.shape[1] < k:
-        raise ReductionError(f"only {axes.shape[1]} of {k} axes converged")
-    return std, sing**2 / (n - 1), axes, float(np.count_nonzero(std > 0))
+    variances = np.pad(sing**2 / (n - 1), (0, k - len(sing)))
+    return std, variances, completed_axes(np.asarray(svd.V.toArray(), dtype=float), k), float(np.count_nonzero(std > 0))
+
+
+def completed_axes(axes: np.ndarray, k: int) -> np.ndarray:
+    """``axes`` and as many further unit columns, orthogonal to all others, as make k."""
+    width, found = axes.shape
+    others = np.random.default_rng(0).standard_normal((width, k - found))
+    return np.hstack([axes, np.linalg.qr(np.hstack([axes, others]))[0][:, found:]])
 
 
 def _memory_and_disk(spark: SparkSession):
@@ -151,16 +158,19 @@ def _memory_and_disk(spark: SparkSession):
     return spark.sparkContext._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
 
 
-def fit(df: DataFrame, column: str, k: int = 6) -> ReductionModel:
+def fit(df: DataFrame, column: str, k: int = 6, method: str = "dense") -> ReductionModel:
     """Fit the scaler and a k-axis PCA on a column of equal-length numeric arrays.
 
-    The input must already be validated (see ``validate_vectors``) and should be
-    materialised, since the fit reads it several times.
+    The input must already be validated (see ``tag_vectors``) and should be materialised,
+    since the fit reads it several times. ``method`` is 'dense', which holds a d x d matrix
+    on the driver, or 'distributed' for vectors too wide for that.
     """
+    if method not in ("dense", "distributed"):
+        raise ValueError(f"method must be 'dense' or 'distributed', not {method!r}")
     vectors = df.select(array_to_vector(F.col(column)).alias("_v"))
     first = df.select(F.size(F.col(column))).first()
     width = int(first[0]) if first is not None else 0
-    if width <= DENSE_WIDTH_LIMIT:
+    if method == "dense":
         n, std = _column_stats(vectors, "_v")
         _check_fit(n, k, width)
         variances, axes, total = _dense_axes(vectors, "_v", std, k)
@@ -178,14 +188,6 @@ def _check_fit(n: int, k: int, width: int) -> None:
         raise ReductionError(f"k = {k} exceeds the vector width {width}")
 
 
-def _arrow_batch_rows(spark: SparkSession, width: int) -> None:
-    """Keep Arrow batches of wide vectors near ``ARROW_BATCH_BYTES``."""
-    rows = max(1, ARROW_BATCH_BYTES // max(1, width * 8))
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if rows < current:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-
-
 def scores_column(model: ReductionModel, column: str) -> Column:
     """A column of k doubles: the raw vector's scores under ``model`` (Arrow-batched NumPy)."""
     weights = model.projection()
@@ -200,25 +202,30 @@ def scores_column(model: ReductionModel, column: str) -> Column:
     return project(F.col(column))
 
 
-def scale_column(model: ReductionModel, column: str) -> Column:
-    """The vector divided by the fitted deviations, 0 where a deviation is 0 (JVM side)."""
-    inv = np.divide(1.0, model.stddev, out=np.zeros_like(model.stddev), where=model.stddev > 0)
-    return F.zip_with(F.col(column).cast("array<double>"), F.array(*[F.lit(float(v)) for v in inv]),
-                      lambda x, w: x * w)
+def fit_scaler(df: DataFrame, column: str) -> StandardScalerModel:
+    """The sample deviation of every dimension, 0 for a single row; fails without any row."""
+    if df.isEmpty():
+        raise ReductionError("no rows to fit a scaler on")
+    return StandardScaler(inputCol="_vector", outputCol="_scaled").fit(to_vector(df.select(column), column, "_vector"))
+
+
+def scale(df: DataFrame, scaler: StandardScalerModel, column: str, out: str = "scaled") -> DataFrame:
+    """Add the vector divided by the fitted deviations, 0 where a deviation is 0."""
+    scaled = scaler.transform(to_vector(df, column, "_vector"))
+    return scaled.withColumn(out, from_vector("_scaled")).drop("_vector", "_scaled")
 
 
 def project(df: DataFrame, model: ReductionModel, column: str, prefix: str = "pc") -> DataFrame:
     """Append ``pc1..pck`` score columns to every row of ``df``."""
-    _arrow_batch_rows(df.sparkSession, model.width)
     scored = df.withColumn("_scores", scores_column(model, column))
     return scored.select(
         *df.columns, *[F.col("_scores")[i].alias(f"{prefix}{i + 1}") for i in range(model.k)]
     )
 
 
-def reduce(df: DataFrame, column: str, k: int = 6) -> tuple[DataFrame, ReductionModel]:
+def reduce(df: DataFrame, column: str, k: int = 6, method: str = "dense") -> tuple[DataFrame, ReductionModel]:
     """Fit on ``df`` and return every row with its scores, plus the fitted model."""
-    model = fit(df, column, k)
+    model = fit(df, column, k, method)
     return project(df, model, column), model
 
 
@@ -239,10 +246,10 @@ def variance_frame(spark: SparkSession, model: ReductionModel) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def stddev_frame(spark: SparkSession, model: ReductionModel) -> DataFrame:
+def stddev_frame(spark: SparkSession, stddev: np.ndarray) -> DataFrame:
     """Per dimension: the fitted sample standard deviation."""
     schema = StructType([StructField("dim", IntegerType()), StructField("stddev", DoubleType())])
-    return spark.createDataFrame([(i, float(s)) for i, s in enumerate(model.stddev)], schema)
+    return spark.createDataFrame([(i, float(s)) for i, s in enumerate(stddev)], schema)
 
 
 def to_vector(df: DataFrame, column: str, out: str = "vector") -> DataFrame:

@@ -61,10 +61,10 @@ def key_conflicts(sources: DataFrame, listing: DataFrame) -> DataFrame:
         .agg(F.collect_set("key").alias("_group"))
         .where(F.size("_group") > 1)
     )
-    keyed = sources.withColumn("_fold", fold_key("key")).join(groups, "_fold")
-    return keyed.withColumn(
-        "clash_with", F.array_sort(F.array_remove(F.col("_group"), F.col("key")))
-    ).drop("_fold", "_group")
+    clashes = groups.select("_group", F.explode("_group").alias("key")).select(
+        "key", F.array_sort(F.array_remove(F.col("_group"), F.col("key"))).alias("clash_with")
+    )
+    return sources.join(clashes, "key").select(*sources.columns, "clash_with")
 
 
 def store_usage(listing: DataFrame) -> DataFrame:

@@ -120,6 +120,16 @@ def upload_missing(sources: DataFrame, listed_keys: DataFrame, bucket: str) -> D
     ).drop("_sent")
 
 
+def listed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the stored bucket listing; without a listing the bucket counts as empty."""
+    try:
+        return read_table(spark, data_dir, "store_objects").select("key")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "key string")
+
+
 def sync_missing_files(spark: SparkSession, data_dir: str, bucket: str | None = None) -> DataFrame:
     """Upload every Training file whose bucket key is not in the bucket yet: path, key, action.
 
@@ -127,8 +137,7 @@ def sync_missing_files(spark: SparkSession, data_dir: str, bucket: str | None =
     bucket folder already holds, so a second run uploads nothing.
     """
     bucket = bucket or new_scratch_folder(spark, "bucket")
-    listing = read_table(spark, data_dir, "store_objects").select("key")
-    existing = listing.union(bucket_keys(spark, bucket)).distinct()
+    existing = listed_keys(spark, data_dir).union(bucket_keys(spark, bucket)).distinct()
     listing_table = read_table(spark, data_dir, "image_files")
     sources = corpus.files_below(listing_table, TRAINING_ROOT, ["path", "length", "content"]) \
         .withColumn("key", paths.object_key("path", TRAINING_ROOT))
@@ -136,7 +145,11 @@ def sync_missing_files(spark: SparkSession, data_dir: str, bucket: str | None =
 
 
 def check_key_conflicts(sources: DataFrame, listing: DataFrame) -> None:
-    """Stop publication when source keys clash with each other or with bucket keys."""
+    """Fail when source keys clash with each other or with bucket keys.
+
+    Call it before publishing to a store, or for readers, that fold case or Unicode form.
+    Publication itself compares keys exactly.
+    """
     clashes = store.key_conflicts(sources.select("key"), listing).limit(5).collect()
     if clashes:
         raise KeyConflictError(f"keys clash once case and Unicode form are folded: {[r['key'] for r in clashes]}")
@@ -144,13 +157,15 @@ def check_key_conflicts(sources: DataFrame, listing: DataFrame) -> None:
 
 def publish_sample(spark: SparkSession, drawn: DataFrame, listing: DataFrame, staging: str, bucket: str) -> DataFrame:
     """Stage drawn files (path, label, name, content) as <label>/<name>, then upload the
-    staged copies whose key ('Images/<label with _>/<name>') the bucket lacks."""
+    staged copies whose key ('Images/<label with _>/<name>') the bucket lacks.
+
+    Only the drawn keys are looked up in the bucket, however many objects it holds.
+    """
     staged = export_files(drawn, staging)
     keyed = drawn.select(
         "path", "label", "name",
         F.concat(F.lit("Images/"), paths.normalise_label("label"), F.lit("/"), F.col("name")).alias("key"),
     )
-    check_key_conflicts(keyed, listing)
     root = staging.rstrip("/")
     copies = filesrc.scan_files(spark, root, recursive=True).select(
         F.col("path").alias("_staged_path"), "content"
@@ -158,8 +173,7 @@ def publish_sample(spark: SparkSession, drawn: DataFrame, listing: DataFrame, st
     this_run = staged.select("path", "rel").join(keyed, "path")
     sources = this_run.withColumn("_staged_path", F.concat(F.lit(_qualified_prefix(root) + "/"), F.col("rel"))) \
         .join(copies, "_staged_path").drop("_staged_path")
-    existing = listing.select("key").union(bucket_keys(spark, bucket)).distinct()
-    return upload_missing(sources, existing, bucket).select("path", "label", "key", "action")
+    return upload_missing(sources, listing, bucket).select("path", "label", "key", "action")
 
 
 def two_stage_sample_publish_job(spark: SparkSession, data_dir: str, m: int = 4, n: int = 3,
@@ -171,7 +185,7 @@ def two_stage_sample_publish_job(spark: SparkSession, data_dir: str, m: int = 4,
     drawn = sampling.sample_two_stage(files.select("path", "label", "name"), m, n, seed)
     with_bytes = with_current_bytes(drawn, listing_table)
     return publish_sample(
-        spark, with_bytes, read_table(spark, data_dir, "store_objects"),
+        spark, with_bytes, listed_keys(spark, data_dir),
         staging or new_scratch_folder(spark, "staging"), bucket or new_scratch_folder(spark, "bucket"),
     )
 

@@ -17,7 +17,7 @@ from featureflow.operators import features, reduce
 from featureflow.plans.common import (
     CORPUS_ROOT, feature_width, materialise, model_row, report_rejected,
 )
-from featureflow.sources.tables import read_table
+from featureflow.sources.tables import latest_per_key, read_table
 
 K = 6
 
@@ -31,25 +31,32 @@ class Reduction:
     rejected: DataFrame
 
 
-def model_feature_rows(spark: SparkSession, data_dir: str, model_id: int | None = None) -> tuple[DataFrame, DataFrame, int]:
-    """(usable, rejected, width) feature rows of one model (default: the active one).
+def model_feature_rows(spark: SparkSession, data_dir: str, model_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(usable, rejected) feature rows of one model (default: the active one), materialised.
 
-    Usable rows hold a valid vector; exact repeats count once, and per path only the
-    row with the latest ``computed_at`` is kept. Rejected rows carry a reason.
+    Usable rows hold a valid vector; per path only the row with the latest ``computed_at``
+    is kept. Rejected rows carry a reason, exact repeats once. One pass reads, checks and
+    ranks all rows.
     """
     model = model_row(spark, data_dir, model_id)
-    width = feature_width(model)
-    rows = features.distinct_rows(read_table(spark, data_dir, "feature_rows").where(F.col("model_id") == model["model_id"]))
-    good, bad = reduce.validate_vectors(rows, "features", width)
-    latest = features.latest_per_key(good, ["path"], "computed_at", features.FEATURE_COLUMNS)
-    return latest, bad, width
+    rows = read_table(spark, data_dir, "feature_rows").where(F.col("model_id") == model["model_id"])
+    tagged = reduce.tag_vectors(rows, "features", feature_width(model))
+    tagged = tagged.withColumn("_rejected_at", F.when(F.col("reason").isNotNull(), F.col("computed_at")))
+    kept = latest_per_key(tagged, ["path", "reason", "_rejected_at"], "computed_at", [*features.FEATURE_COLUMNS, "reason"])
+    return reduce.split_tagged(materialise(kept))
+
+
+def usable_feature_rows(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """The usable rows of ``model_feature_rows``; the others are reported in the log."""
+    usable, rejected = model_feature_rows(spark, data_dir, model_id)
+    report_rejected(rejected, "feature rows")
+    return usable
 
 
 def fit_feature_rows(spark: SparkSession, data_dir: str, model_id: int | None = None, k: int = K) -> Reduction:
     """Validate, materialise, fit and score the stored rows of one model."""
-    usable, rejected, _ = model_feature_rows(spark, data_dir, model_id)
+    usable, rejected = model_feature_rows(spark, data_dir, model_id)
     report_rejected(rejected, "feature rows")
-    usable = materialise(usable)
     scores, model = reduce.reduce(usable, "features", k)
     return Reduction(scores, model, rejected)
 
@@ -67,33 +74,27 @@ def reduce_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaler + six-axis PCA on the shared embedding table: vec_id, label, pc1..pc6."""
     table = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
-    good, bad = reduce.validate_vectors(table, "embedding", 64)
+    good, bad = reduce.split_tagged(materialise(reduce.tag_vectors(table, "embedding", 64)))
     report_rejected(bad, "embeddings")
-    good = materialise(good)
     scores, _ = reduce.reduce(good, "embedding", K)
     return scores.select("vec_id", "label", *_pc_columns())
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension of the active model's features: the sample standard deviation."""
-    usable, rejected, _ = model_feature_rows(spark, data_dir)
-    usable = materialise(usable)
-    return reduce.stddev_frame(spark, reduce.fit(usable, "features", 1))
+    scaler = reduce.fit_scaler(usable_feature_rows(spark, data_dir), "features")
+    return reduce.stddev_frame(spark, scaler.std.toArray())
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable feature row divided by the fitted deviations: path, scaled."""
-    usable, _, _ = model_feature_rows(spark, data_dir)
-    usable = materialise(usable)
-    model = reduce.fit(usable, "features", 1)
-    return usable.select("path", reduce.scale_column(model, "features").alias("scaled"))
+    usable = usable_feature_rows(spark, data_dir)
+    return reduce.scale(usable, reduce.fit_scaler(usable, "features"), "features").select("path", "scaled")
 
 
 def to_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable feature rows as dense ML vectors; fails on an empty input."""
-    usable, rejected, _ = model_feature_rows(spark, data_dir)
-    report_rejected(rejected, "feature rows")
-    usable = materialise(usable)
+    usable = usable_feature_rows(spark, data_dir)
     if usable.isEmpty():
         raise reduce.ReductionError("no usable feature rows to convert")
     return reduce.to_vector(usable, "features").select("path", "vector")
@@ -116,9 +117,7 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_fit_train_project_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the Training split only; score the rows of every split with that fit."""
-    usable, rejected, _ = model_feature_rows(spark, data_dir)
-    report_rejected(rejected, "feature rows")
-    usable = materialise(usable.withColumn("split", paths.split_from_path("path", CORPUS_ROOT)))
+    usable = usable_feature_rows(spark, data_dir).withColumn("split", paths.split_from_path("path", CORPUS_ROOT))
     model = reduce.fit(usable.where(F.col("split") == "Training"), "features", K)
     return reduce.project(usable, model, "features").select("path", "split", *_pc_columns())
 
@@ -131,8 +130,8 @@ def reduce_wide(rows: DataFrame, column: str = "features", k: int = K, key: str
 
     The input is spread over partitions of about ``TARGET_PARTITION_BYTES`` (hashed on
     ``key`` when given) and materialised once, so every pass of the fit runs in parallel
-    even when the rows were narrow, and few, before they were widened. Above
-    ``DENSE_WIDTH_LIMIT`` dimensions the fit never forms the d x d covariance.
+    even when the rows were narrow, and few, before they were widened. The fit never forms
+    the d x d covariance.
     """
     n = rows.count()
     first = rows.select(F.size(F.col(column))).first()
@@ -140,7 +139,7 @@ def reduce_wide(rows: DataFrame, column: str = "features", k: int = K, key: str
     spark = rows.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, -(-n * width * 8 // TARGET_PARTITION_BYTES))
     rows = materialise(rows.repartition(parts, key) if key else rows.repartition(parts))
-    scores, _ = reduce.reduce(rows, column, k)
+    scores, _ = reduce.reduce(rows, column, k, method="distributed")
     return scores.drop(column)
 
 
@@ -152,9 +151,7 @@ def pca_fit_randomized(spark: SparkSession, data_dir: str, oversample: int = 10,
     scaled rows by the current d x l basis and sums the d x l products, so the driver
     holds d x l numbers however many rows there are.
     """
-    usable, _, _ = model_feature_rows(spark, data_dir)
-    usable = materialise(usable)
-    model = randomized_fit(usable, "features", K, oversample, power_iterations, seed)
+    model = randomized_fit(usable_feature_rows(spark, data_dir), "features", K, oversample, power_iterations, seed)
     return reduce.loadings_frame(spark, model)
 
 

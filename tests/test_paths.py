@@ -47,5 +47,7 @@ def test_decode_url_key(spark):
 
 def test_top_level_prefix_and_hex_order(spark):
     assert one(spark, paths.top_level_prefix("v"), ["Images/a/b", "loose", "/lead"]) == ["Images", "loose", ""]
-    ordered = sorted(one(spark, paths.hex_order_key("v", 8), ["ff", "100", "0a", "A"]))
-    assert ordered == ["0000000A", "0000000A", "000000FF", "00000100"]
+    numbers = ["ff", "100", "0a", "A", "0", "F" * 40, "1" + "0" * 40]
+    keys = one(spark, paths.hex_order_key("v"), numbers)
+    ranked = [int(n, 16) for _, n in sorted(zip(keys, numbers))]
+    assert ranked == sorted(ranked) and keys[2] == keys[3]

@@ -49,16 +49,38 @@ def test_fit_matches_numpy(spark):
     assert shares.sum() <= 1 + 1e-9 and np.all(np.diff(shares) <= 1e-12)
 
 
-def test_distributed_fit_agrees_with_dense(spark, monkeypatch):
+def test_distributed_fit_agrees_with_dense(spark):
     x = structured(200, 10, 2)
     df = frame(spark, x)
     dense = reduce.fit(df, "v", 3)
-    monkeypatch.setattr(reduce, "DENSE_WIDTH_LIMIT", 4)
-    wide = reduce.fit(df, "v", 3)
+    wide = reduce.fit(df, "v", 3, method="distributed")
     np.testing.assert_allclose(np.abs(wide.axes.T @ dense.axes), np.eye(3), atol=1e-5)
     np.testing.assert_allclose(wide.variances, dense.variances, rtol=1e-5)
 
 
+@pytest.mark.parametrize("method, width", [("dense", 128), ("distributed", 128), ("distributed", 5000)])
+def test_fit_gives_all_axes_when_rows_span_fewer(spark, method, width):
+    df = frame(spark, structured(5, width, 6))
+    model = reduce.fit(df, "v", 6, method)
+    np.testing.assert_allclose(model.axes.T @ model.axes, np.eye(6), atol=1e-8)
+    np.testing.assert_allclose(model.variances[4:], 0, atol=1e-6)
+    assert model.variances[3] > 0 and np.isclose(model.variances.sum(), width)
+
+
+def test_fit_of_constant_rows(spark):
+    df = frame(spark, np.ones((4, 5)))
+    for method in ("dense", "distributed"):
+        model = reduce.fit(df, "v", 2, method)
+        assert not model.variances.any()
+        np.testing.assert_allclose(model.axes.T @ model.axes, np.eye(2), atol=1e-12)
+
+
+def test_projection_leaves_the_session_settings_alone(spark):
+    before = {r["key"]: r["value"] for r in spark.sql("SET").collect()}
+    reduce.reduce(frame(spark, structured(9, 5000, 7)), "v", 2, "distributed")[0].count()
+    assert {r["key"]: r["value"] for r in spark.sql("SET").collect()} == before
+
+
 def test_randomized_fit_captures_the_leading_axes(spark):
     x = structured(400, 20, 3)
     df = frame(spark, x)
@@ -72,7 +94,7 @@ def test_validate_vectors_rejects_with_reasons(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 0.0]),
             (6, [1.0, None]), (7, [3.0, 4.0])]
     df = spark.createDataFrame(rows, "id int, v array<double>")
-    good, bad = reduce.validate_vectors(df, "v", 2)
+    good, bad = reduce.split_tagged(reduce.tag_vectors(df, "v", 2))
     assert sorted(r.id for r in good.collect()) == [1, 7]
     reasons = {r.id: r.reason for r in bad.collect()}
     assert reasons == {2: "null_features", 3: "bad_length", 4: "non_finite", 5: "non_finite", 6: "non_finite"}
@@ -85,13 +107,20 @@ def test_fit_needs_two_rows_and_k_within_width(spark):
         reduce.fit(frame(spark, structured(10, 3, 0)), "v", 4)
 
 
-def test_scale_column_divides_without_centring(spark):
-    x = structured(50, 5, 4)
-    df = frame(spark, x)
-    model = reduce.fit(df, "v", 1)
-    got = np.stack(df.orderBy("id").select(reduce.scale_column(model, "v").alias("s")).toPandas()["s"])
+def test_scaling_divides_without_centring(spark):
+    df = frame(spark, structured(50, 5, 4))
+    got = np.stack(reduce.scale(df, reduce.fit_scaler(df, "v"), "v").orderBy("id").toPandas()["scaled"])
     xs = np.stack(df.orderBy("id").toPandas()["v"]).astype(np.float64)
-    np.testing.assert_allclose(got, xs / model.stddev, rtol=1e-9)
+    np.testing.assert_allclose(got, xs / xs.std(axis=0, ddof=1), rtol=1e-9)
+
+
+def test_scaling_a_single_row_gives_zeros(spark):
+    df = frame(spark, structured(1, 5, 4))
+    scaler = reduce.fit_scaler(df, "v")
+    assert scaler.std.toArray().tolist() == [0.0] * 5
+    assert reduce.scale(df, scaler, "v").first()["scaled"] == [0.0] * 5
+    with pytest.raises(reduce.ReductionError):
+        reduce.fit_scaler(df.limit(0), "v")
 
 
 def test_reduce_embeddings_matches_numpy(spark, sf0001):
