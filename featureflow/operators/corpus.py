@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from featureflow.functions import paths
 from featureflow.session import materialise
-from featureflow.sources.tables import current_files, latest_per_key
+from featureflow.sources.tables import current_contents, current_files, latest_per_key
 
 
 def with_label_and_name(df: DataFrame, path_col: str = "path") -> DataFrame:
@@ -36,7 +36,7 @@ def class_folder_files(listing: DataFrame, root: str, split: str | None = None,
     keep = columns or ["path", "modificationTime", "length"]
     base = current_files(listing, list(dict.fromkeys(["path", "length", *keep])))
     out = (
-        base.where(paths.depth_below("path", root) == 3)
+        base.where(F.col("path").startswith(root.rstrip("/") + "/") & (paths.depth_below("path", root) == 3))
         .where(visible_nonempty(base))
         .withColumn("split", paths.split_from_path("path", root))
     )
@@ -132,7 +132,7 @@ def file_versions(listing: DataFrame) -> DataFrame:
         F.count_distinct("modificationTime").cast("int").alias("versions"),
         F.count(F.lit(1)).cast("int").alias("rows"),
     )
-    latest = current_files(listing, ["path", "modificationTime", "length", "content"])
+    latest = current_contents(listing, ["path", "modificationTime", "length", "content"])
     return latest.join(counts, "path").select("path", "modificationTime", "length", "content", "versions", "rows")
 
 

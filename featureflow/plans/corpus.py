@@ -112,13 +112,14 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the corpus in one row."""
-    files = class_files(spark, data_dir, columns=["path", "length", "content"])
+    listing = read_table(spark, data_dir, "image_files").withColumn("decodable", decodable(F.col("content")))
+    files = corpus.class_folder_files(listing, CORPUS_ROOT, None, ["path", "length", "decodable"])
     return files.agg(
         F.count(F.lit(1)).alias("n_images"),
         F.count(F.when(F.col("split") == "Training", 1)).alias("n_training"),
         F.count(F.when(F.col("split") == "Test", 1)).alias("n_test"),
         F.count_distinct(F.when(F.col("split") == "Training", F.col("label"))).alias("n_classes"),
-        F.count(F.when(~decodable(F.col("content")), 1)).alias("n_undecodable"),
+        F.count(F.when(~F.col("decodable"), 1)).alias("n_undecodable"),
         F.sum("length").cast("bigint").alias("bytes"),
     )
 

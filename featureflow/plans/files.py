@@ -80,8 +80,8 @@ def export_labelled_files(spark: SparkSession, data_dir: str, labels: Iterable[s
     labels = sorted(set(labels)) if labels is not None else default_labels(spark, data_dir)
     dest = dest or new_scratch_folder(spark, "export")
     listing = read_table(spark, data_dir, "image_files")
-    chosen = corpus.class_folder_files(listing, CORPUS_ROOT, "Training", ["path", "length", "content"])
-    return export_files(chosen.where(F.col("label").isin(labels)), dest)
+    chosen = corpus.class_folder_files(listing, CORPUS_ROOT, "Training").where(F.col("label").isin(labels))
+    return export_files(with_current_bytes(chosen, listing), dest)
 
 
 def bucket_keys(spark: SparkSession, bucket: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featureflow.session import new_folder
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -37,10 +39,31 @@ def current_files(listing: DataFrame, columns: list[str] | None = None) -> DataF
     modification times. The current version is the row with the latest time. Pass
     ``columns`` to keep only what the caller needs, so ``content`` never leaves the
     scan unless asked for.
+
+    When the output of a function of ``content`` is small, add it to the listing and ask for
+    it instead: then no file bytes are shuffled. To keep the bytes themselves, use
+    ``current_contents``.
     """
     return latest_per_key(listing, ["path"], "modificationTime", columns)
 
 
+def current_contents(listing: DataFrame, columns: list[str]) -> DataFrame:
+    """``current_files`` for callers that need the file bytes, which mostly stay where they are read.
+
+    A first pass over the paths alone finds those listed more than once and stores them, so
+    that Spark knows their size when it joins. Only their rows are ranked; all others pass
+    straight through.
+    """
+    spark = listing.sparkSession
+    folder = new_folder(spark, "repeated-paths")
+    listing.groupBy("path").count().where("count > 1").select(F.col("path").alias("repeated_path")).write.parquet(folder)
+    repeated = spark.read.parquet(folder)
+    same_path = F.col("path").eqNullSafe(F.col("repeated_path"))
+    single = listing.join(repeated, same_path, "left_anti").select(*columns)
+    ranked = current_files(listing.join(repeated, same_path, "left_semi"), columns)
+    return single.unionAll(ranked)
+
+
 def with_current_bytes(chosen: DataFrame, listing: DataFrame) -> DataFrame:
     """Attach the current ``content`` of each chosen path from a corpus listing.
 
