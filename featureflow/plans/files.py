@@ -94,16 +94,10 @@ def bucket_keys(spark: SparkSession, bucket: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], "key string")
         raise
-    qualified = _qualified_prefix(root)
+    qualified = filesrc.qualified(root)
     return listed.select(F.substring(F.col("path"), len(qualified) + 1, 1 << 30).alias("key"))
 
 
-def _qualified_prefix(root: str) -> str:
-    if root.startswith("/"):
-        return "file:" + root
-    return root
-
-
 def upload_missing(sources: DataFrame, listed_keys: DataFrame, bucket: str) -> DataFrame:
     """Upload each source (key, content, ...) whose key is not listed; never overwrite or delete.
 
@@ -171,7 +165,7 @@ def publish_sample(spark: SparkSession, drawn: DataFrame, listing: DataFrame, st
         F.col("path").alias("_staged_path"), "content"
     )
     this_run = staged.select("path", "rel").join(keyed, "path")
-    sources = this_run.withColumn("_staged_path", F.concat(F.lit(_qualified_prefix(root) + "/"), F.col("rel"))) \
+    sources = this_run.withColumn("_staged_path", F.concat(F.lit(filesrc.qualified(root) + "/"), F.col("rel"))) \
         .join(copies, "_staged_path").drop("_staged_path")
     return upload_missing(sources, listing, bucket).select("path", "label", "key", "action")
 

@@ -1,0 +1,79 @@
+"""Result tables that a stream keeps up to date, one hash bucket at a time.
+
+A micro-batch rewrites only the buckets it has keys for, as ``snapshot=<n>/bucket=<b>``, and a
+bucket's rows are those of the latest committed snapshot that holds it. A replayed batch merges
+into the same predecessor again, so a restart neither loses nor double-counts anything.
+
+Every row has a flag ``_present``. Deleted keys stay as rows whose flag is false.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from featureflow.session import new_folder
+from featureflow.sources import snapshots
+from featureflow.sources.tables import latest_per_key
+
+#: Hash buckets of a table. One task merges a bucket, so very large tables need more; the number
+#: must stay the same as long as a table lives.
+BUCKETS = 64
+
+
+@contextmanager
+def stored(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch in a folder of its own while it is in use, so that the plan behind it runs once."""
+    folder = new_folder(batch.sparkSession, "stream-batch")
+    batch.write.parquet(folder)
+    yield batch.sparkSession.read.schema(batch.schema).parquet(folder)
+    snapshots.remove(folder)
+
+
+def _read(spark: SparkSession, folders: Iterable[str], schema: str) -> DataFrame:
+    schema, folders = f"{schema}, _present boolean", list(folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_present(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of the table at ``table`` that are not deleted."""
+    return _read(spark, snapshots.bucket_folders(table).values(), schema).where("_present").drop("_present")
+
+
+class Upserts:
+    """Merges micro-batches into the table at ``table``, one row per ``keys``.
+
+    A batch's row replaces the stored one, or, with ``newest``, the row with the greatest value
+    in that column stays. Folders that this object wrote go once a later batch has replaced them.
+    """
+
+    def __init__(self, table: str, schema: str, keys: list[str], newest: str = "_arrived", buckets: int = BUCKETS):
+        self.table, self.schema, self.keys, self.newest, self.buckets = table.rstrip("/"), schema, keys, newest, buckets
+        self._folders: dict[int, str] | None = None
+        self._replaced: list[str] = []
+        self._written: set[str] = set()
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a stored batch with at most one row per key."""
+        for folder in self._replaced:  # the batch that replaced them can't be replayed any more
+            snapshots.remove(folder)
+        self._replaced = []
+        spark, target = batch.sparkSession, f"{self.table}/snapshot={batch_id + 1}"
+        bucket = F.pmod(F.hash(*self.keys), F.lit(self.buckets)).alias("bucket")
+        touched = [r.bucket for r in batch.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        if self._folders is None:
+            self._folders = snapshots.bucket_folders(self.table, before=batch_id + 1)
+        before = [self._folders[b] for b in touched if b in self._folders]
+        prior = _read(spark, before, self.schema)
+        rows = prior.withColumn("_arrived", F.lit(0)).unionByName(batch.select(prior.columns).withColumn("_arrived", F.lit(1)))
+        rows = rows.select("*", bucket).repartition("bucket")
+        merged = latest_per_key(rows, ["bucket", *self.keys], self.newest, [*prior.columns, "bucket"])
+        merged.write.partitionBy("bucket").mode("overwrite").parquet(target)
+        self._replaced = [f for f in before if f in self._written]
+        self._folders |= (now := {b: f"{target}/bucket={b}" for b in touched})
+        self._written |= set(now.values())

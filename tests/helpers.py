@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from featureflow.functions import codecs
+
 TABLES = ["image_files", "feature_rows", "feature_models", "store_objects", "store_events", "embeddings"]
 
 
@@ -48,3 +50,15 @@ def assert_same(got: pd.DataFrame, expected: pd.DataFrame, digits=6):
     a, b = rows(got, cols, digits), rows(expected, cols, digits)
     assert len(a) == len(b)
     assert a == b
+
+
+def current_images(data_dir: str) -> pd.DataFrame:
+    """The current version of every stored file, its place in the corpus, and its pixels or None."""
+    files = pd.read_parquet(f"{data_dir}/image_files.parquet")
+    files = files.sort_values("modificationTime").groupby("path").tail(1).reset_index(drop=True)
+    parts = files["path"].str.removeprefix("s3a://example-produce-corpus/fruit-set/").str.split("/")
+    files["split"], files["label"], files["name"] = parts.str[0], files["path"].str.split("/").str[-2], parts.str[-1]
+    files["in_class_folder"] = (parts.str.len() == 3) & files["path"].str.startswith("s3a://example-produce-corpus/fruit-set/")
+    files["visible"] = ~files["name"].str.startswith(("_", ".")) & (files["length"] > 0)
+    files["pixels"] = pd.Series([codecs.decode(c) for c in files["content"]], dtype=object)
+    return files
