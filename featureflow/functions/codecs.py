@@ -65,15 +65,13 @@ def _unfilter(data: bytes, height: int, row_bytes: int, bpp: int) -> np.ndarray
         elif kind == 2:
             cur = (line + prior) & 0xFF
         elif kind in (3, 4):
-            cur = line.copy()
-            for i in range(row_bytes):
-                left = int(cur[i - bpp]) if i >= bpp else 0
-                up = int(prior[i])
-                if kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    pred = _paeth(left, up, int(prior[i - bpp]) if i >= bpp else 0)
-                cur[i] = (cur[i] + pred) & 0xFF
+            # plain lists, padded by a pixel on the left, are much faster here than array elements
+            done, above = [0] * bpp + line.tolist(), [0] * bpp + prior.tolist()
+            for i in range(bpp, len(done)):
+                left, up = done[i - bpp], above[i]
+                pred = (left + up) >> 1 if kind == 3 else _paeth(left, up, above[i - bpp])
+                done[i] = (done[i] + pred) & 0xFF
+            cur = np.array(done[bpp:], dtype=np.int64)
         else:
             return None
         out[y] = cur
