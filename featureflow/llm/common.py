@@ -11,8 +11,9 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from featureflow.session import ship_package
 
@@ -23,13 +24,25 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_ROWS = 512
 SLICE_BYTES = 4 << 20
 
-#: A table of this many narrow rows is small enough to send to every executor.
-BROADCAST_ROWS = 500_000
+#: A table whose values take at most so many bytes is small enough to send to every executor.
+BROADCAST_BYTES = 32 << 20
+
+
+def _value_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, ArrayType):
+        size = 8 * F.size(field.name)
+    else:
+        size = F.octet_length(field.name) if isinstance(field.dataType, StringType) else F.lit(8)
+    return 8 + F.greatest(size, F.lit(0))
 
 
 def sent_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialised table for broadcast if its rows are few; joins shuffle it otherwise."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+    """Mark a materialised table of numbers, texts and arrays of numbers for broadcast if it is small.
+
+    Joins shuffle it otherwise.
+    """
+    total = table.agg(F.sum(sum(map(_value_bytes, table.schema))).alias("bytes")).first()["bytes"]
+    return F.broadcast(table) if (total or 0) <= BROADCAST_BYTES else table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

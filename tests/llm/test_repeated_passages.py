@@ -2,6 +2,7 @@
 
 import random
 
+from featureflow.llm.common import sent_if_small
 from featureflow.llm import repeated_passages
 from featureflow.llm.repeated_passages import WINDOW, remove_repeats
 
@@ -50,3 +51,12 @@ def test_split_buckets_change_nothing(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert removed(spark, []) == []
+
+
+def test_only_small_tables_are_broadcast(spark):
+    def is_sent(table):
+        return "hint" in sent_if_small(table)._jdf.queryExecution().logical().toString().lower()
+
+    arrays = spark.range(5000).selectExpr("id", "sequence(1, if(id = 7, null, 1000)) AS found")
+    assert is_sent(arrays.limit(3000)) and not is_sent(arrays)
+    assert is_sent(spark.range(0)) and not is_sent(spark.range(5000).selectExpr("repeat('x', 10000) AS text"))
