@@ -21,7 +21,7 @@ from featureflow.sources.tables import latest_per_key
 
 #: Hash buckets of a table. One task merges a bucket, so very large tables need more; the number
 #: must stay the same as long as a table lives.
-BUCKETS = 64
+BUCKETS = 32
 
 
 @contextmanager
