@@ -1,7 +1,7 @@
 """Find and mask personal data: patterns propose spans, checksums confirm, context decides.
 
 Regular expressions propose spans. Card numbers must pass the Luhn check, account numbers
-the mod-97 check, and addresses and phone numbers their length limits. Each span starts with
+the mod-97 check at their country's length, and addresses and phone numbers their length limits. Each span starts with
 its kind's score, and words nearby raise it; weak kinds such as phone numbers without a
 country code count only where such a word stands next to them. All searches take time in
 proportion to the text, also for long runs of digits or letters.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -45,6 +45,15 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 _LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _DIGIT = re.compile(r"[0-9]")
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))")
+#: Characters of an account number by country. Countries not listed may use any length.
+_ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 _WORD = re.compile(r"[\w-]+")
 _CONTEXT = {kind: frozenset(words.split()) for kind, (_, _, words) in KINDS.items()}
 
@@ -77,19 +86,40 @@ def _is_address(found: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in found.split("."))
 
 
-def _is_account(found: str) -> bool:
-    return 15 <= len(found.replace(" ", "")) <= 34 and mod_97(found.replace(" ", ""))
+def _account_end(found: str) -> int:
+    """End of the account number that ``found`` starts with, or 0 if it starts with none."""
+    length = _ACCOUNT_LENGTHS.get(found[:2])
+    for end in [len(found), *(i for i in reversed(range(len(found))) if found[i] == " ")]:
+        account = found[:end].replace(" ", "")
+        if (len(account) == length if length else 15 <= len(account) <= 34) and mod_97(account):
+            return end
+    return 0
 
 
-#: kind, pattern, validator. Possessive repeats and the look-behinds only stop the engine
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers. Upper-case words and numbers after one can look like more of its
+    groups, and a code before one like its start, so every start and every end is tried."""
+    done = 0
+    for m in _ACCOUNT.finditer(text):
+        if m.start() >= done and (end := _account_end(m[1])):
+            done = m.start() + end
+            yield m.start(), done
+
+
+def _matches(pattern: str, valid: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
+    compiled = re.compile(pattern)
+    return lambda text: (m.span() for m in compiled.finditer(text) if valid(m[0]))
+
+
+#: kind and what finds its spans. Possessive repeats and the look-behinds only stop the engine
 #: from trying a failed run again from its middle.
 _NUMERIC = [
-    ("ip", re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+"), _is_address),
-    ("card", re.compile(r"[0-9](?:[ -]?[0-9])++"), lambda found: 12 <= len(d := _digits(found)) <= 19 and luhn(d)),
-    ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found)) <= 15),
-    ("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"), _is_account),
-    ("local_phone", re.compile(r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z.-])"), lambda found: 9 <= len(_digits(found)) <= 12),
-    ("tax_id", re.compile(r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"), lambda found: True),
+    ("ip", _matches(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+", _is_address)),
+    ("card", _matches(r"[0-9](?:[ -]?[0-9])++", lambda found: 12 <= len(d := _digits(found)) <= 19 and luhn(d))),
+    ("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(_digits(found)) <= 15)),
+    ("iban", _accounts),
+    ("local_phone", _matches(r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z.-])", lambda found: 9 <= len(_digits(found)) <= 12)),
+    ("tax_id", _matches(r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])", lambda found: True)),
 ]
 
 
@@ -121,14 +151,14 @@ def find_spans(text: str | None) -> list[Span]:
         return []
     found = [Span(s, e, "email", _score(text, "email", s, e)) for s, e in _emails(text)]
     if _DIGIT.search(text):
-        for kind, pattern, valid in _NUMERIC:
+        for kind, find in _NUMERIC:
             taken = sorted([] if kind in BASE_KINDS else found)
             reach = list(accumulate((s.end for s in taken), max))
-            for m in pattern.finditer(text):
-                before = bisect_left(taken, (m.end(),))
-                free = not before or reach[before - 1] <= m.start()
-                if free and valid(m[0]) and (score := _score(text, kind, *m.span())) >= ACCEPTED:
-                    found.append(Span(*m.span(), kind, score))
+            for start, end in find(text):
+                before = bisect_left(taken, (end,))
+                free = not before or reach[before - 1] <= start
+                if free and (score := _score(text, kind, start, end)) >= ACCEPTED:
+                    found.append(Span(start, end, kind, score))
     order = list(KINDS)
     return sorted(found, key=lambda s: (s.start, order.index(s.kind)))
 

@@ -139,6 +139,21 @@ def test_personal_data_is_found(text, kinds):
     assert [s.kind for s in find_spans(text)] == kinds
 
 
+# Account numbers are the usual printed examples, not real accounts.
+@pytest.mark.parametrize("account", [
+    "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201",
+    "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "ES9121000418450200051332",
+    "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S",
+])
+@pytest.mark.parametrize("before, after", [
+    ("IBAN ", " BIC of the bank"), ("IBAN ", " CODE ABCD 12"), ("ref DE12 3456 7890 ", "."), ("", " DE89 3704 0044 0532 0130 00"), ("", ""),
+])
+def test_account_numbers_end_before_the_next_word(account, before, after):
+    found = [s for s in find_spans(before + account + after) if s.kind == "iban"]
+    assert (found[0].start, found[0].end) == (len(before), len(before + account))
+    assert mask(before + account + after) == f"{before}[IBAN]{after.replace('DE89 3704 0044 0532 0130 00', '[IBAN]')}"
+
+
 def test_spans_are_counted_and_masked(spark):
     texts = ["übel: a@b.co, 10.0.0.1", None, "", "1" * 20_000, "nothing here"]
     rows = sorted(detect_personal_data(table(spark, texts)).collect())
