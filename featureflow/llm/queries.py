@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm import bpe, decontamination, language_mix, personal_data, quality_model, quality_rules, repeated_passages, samples, simhash, token_counts, toxicity
+from featureflow.llm import bpe, decontamination, inner_products, language_mix, personal_data, quality_model, quality_rules, repeated_passages, samples, simhash, token_counts, toxicity
 from featureflow.llm.common import tokenizer_file
 from featureflow.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), samples.fold(4) == 2
     weights = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the ten best inner products with every hundredth one."""
+    return inner_products.find_highest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
