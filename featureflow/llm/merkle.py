@@ -65,13 +65,25 @@ def siblings(levels: list[list[str]], leaf: int) -> list[str]:
     return beside
 
 
-def version_root(leaf: str, beside: list[str]) -> str:
-    """The root of the version with this leaf: copies its ancestors and shares all nodes beside them."""
-    for left, right in zip(beside[::2], beside[1::2], strict=True):
-        leaf = node_hash(left, leaf, right)
+def new_version(levels: list[list[str]], position: int, leaf: str) -> str:
+    """The top of a block's version with another leaf.
+
+    Only the leaf's ancestors are copied; the version shares all other nodes with the first.
+    """
+    for level in levels[:-1]:
+        start = position - position % RUN
+        leaf = node_hash(*level[start:position], leaf, *level[position + 1 : start + RUN])
+        position //= RUN
     return leaf
 
 
+def continued(top: str, above: list[str]) -> str:
+    """The root that a block's version leads to, with the nodes beside the block's path."""
+    for left, right in zip(above[::2], above[1::2], strict=True):
+        top = node_hash(left, top, right)
+    return top
+
+
 def with_positions(leaves: DataFrame, tree: str, *order: str) -> DataFrame:
     """Add ``position`` of each row among those of its ``tree``, from 0, nulls first, and ``last``, that of the last.
 
@@ -93,17 +105,17 @@ def with_positions(leaves: DataFrame, tree: str, *order: str) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame, tree: str, height: int, *columns: str) -> DataFrame:
-    """Gather nodes into rows of one block each: ``tree``, ``block``, ``alone`` and sorted ``nodes``."""
+    """Gather nodes into rows of one block each: ``tree``, ``block``, ``last`` (the tree's last block) and sorted ``nodes``."""
     size = RUN**height
     block = F.floor(F.col("position") / size)
     leaves = F.sort_array(F.collect_list(F.struct("position", "digest", *columns)))
-    return nodes.groupBy(tree, block.alias("block")).agg((F.first("last") < size).alias("alone"), leaves.alias("nodes"))
+    return nodes.groupBy(tree, block.alias("block")).agg(F.floor(F.first("last") / size).alias("last"), leaves.alias("nodes"))
 
 
 def _tops(height: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests = [block_levels([n["digest"] for n in nodes], alone, height)[-1][0] for alone, nodes in zip(batch["alone"].to_pylist(), batch["nodes"].to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch[0], batch["block"], pa.array(digests, pa.string())], [batch.schema.names[0], "position", "digest"])
+        digests = [block_levels([n["digest"] for n in nodes], last == 0, height)[-1][0] for last, nodes in zip(batch["last"].to_pylist(), batch["nodes"].to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch[0], batch["block"], batch["last"], pa.array(digests, pa.string())], [batch.schema.names[0], "position", "last", "digest"])
 
 
 def grow(nodes: DataFrame, tree: str, height: int, *columns: str) -> tuple[list[DataFrame], DataFrame]:
@@ -116,12 +128,11 @@ def grow(nodes: DataFrame, tree: str, height: int, *columns: str) -> tuple[list[
         blocks = materialise(_blocks(nodes, tree, height, *columns))
         tables.append(blocks)
         kind = blocks.schema[tree].dataType.simpleString()
-        tops = blocks.select(tree, "block", "alone", F.transform("nodes", lambda n: F.struct(n["digest"].alias("digest"))).alias("nodes"))
-        tops = materialise(tops.mapInArrow(partial(_tops, height), f"`{tree}` {kind}, position long, digest string"))
-        if tops.where("position > 0").isEmpty():
+        tops = blocks.select(tree, "block", "last", F.transform("nodes", lambda n: F.struct(n["digest"].alias("digest"))).alias("nodes"))
+        tops = materialise(tops.mapInArrow(partial(_tops, height), f"`{tree}` {kind}, position long, last long, digest string"))
+        if tops.where("last > 0").isEmpty():
             return tables, tops.select(tree, "digest")
-        last = tops.groupBy(F.col(tree).alias("_tree")).agg(F.max("position").alias("last"))
-        nodes, columns = tops.join(last, F.col(tree).eqNullSafe(F.col("_tree"))).drop("_tree"), ()
+        nodes, columns = tops, ()
 
 
 def _paths(height: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +140,7 @@ def _paths(height: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for row in range(batch.num_rows):
             nodes = batch["nodes"][row].as_py()
-            levels = block_levels([n["digest"] for n in nodes], batch["alone"][row].as_py(), height)
+            levels = block_levels([n["digest"] for n in nodes], batch["last"][row].as_py() == 0, height)
             above = batch["above"][row].as_py()
             beside = [siblings(levels, i) + above for i in range(len(nodes))]
             trees = pa.array([batch[0][row].as_py()] * len(nodes), batch[0].type)
@@ -150,16 +161,22 @@ def descend(tables: list[DataFrame], above: DataFrame, tree: str, height: int) -
     return _with_above(tables[0], above, tree)
 
 
-def _verified(height: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified(height: int, shared: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every row of a block: its proof, and the root of the version with the leaf as it arrived.
+
+    The last ``shared`` nodes beside a block's path belong to the tree over all parts.
+    """
     for batch in batches:
         for row in range(batch.num_rows):
             nodes, above = batch["nodes"][row].values, batch["above"][row].as_py()
             leaves, arrived = nodes.field("digest").to_pylist(), nodes.field("arrived").to_pylist()
-            levels = block_levels(leaves, batch["alone"][row].as_py(), height)
-            beside = [siblings(levels, i) + above for i in range(len(leaves))]
+            levels = block_levels(leaves, batch["last"][row].as_py() == 0, height)
+            subroot = continued(levels[-1][0], above[: len(above) - shared])
+            first = continued(subroot, above[len(above) - shared :])
+            roots = [first if a == leaf else continued(new_version(levels, i, a), above) for i, (leaf, a) in enumerate(zip(leaves, arrived, strict=True))]
             yield pa.RecordBatch.from_arrays([
-                nodes.field("id"), pa.array(leaves), pa.array([batch["subroot"][row].as_py()] * len(leaves)),
-                pa.array([node_hash(*b) for b in beside]), pa.array([version_root(leaf, b) for leaf, b in zip(arrived, beside, strict=True)]),
+                nodes.field("id"), pa.array(leaves), pa.array([subroot] * len(leaves)),
+                pa.array([node_hash(*siblings(levels, i), *above) for i in range(len(leaves))]), pa.array(roots),
             ], ["id", "leaf", "subroot", "proof_sha256", "folded_root"])
 
 
@@ -187,13 +204,12 @@ def verify_rows(table: DataFrame, columns: list[str], arrived: dict[str, str] |
     top = upper[0].sparkSession.createDataFrame([(0, 0, [])], "whole int, position long, beside array<string>")
     above = descend(upper, top, "whole", levels)
     paths = above.mapInArrow(partial(_paths, levels), "whole int, position long, beside array<string>").join(parts, ["whole", "position"])
-    paths = materialise(paths.select("part", F.lit(0).cast("long").alias("position"), "beside", F.col("digest").alias("subroot")))
+    paths = materialise(paths.select("part", F.lit(0).cast("long").alias("position"), "beside"))
 
     blocks = descend(tables, paths, "part", levels)
-    names = paths.select(F.col("part").alias("_tree"), "subroot")
-    blocks = blocks.join(names, F.col("part").eqNullSafe(F.col("_tree"))).select("alone", "above", "nodes", "subroot")
+    shared = paths.agg(F.max(F.size("beside"))).first()[0] or 0  # the same for every part
     kind = leaves.schema["id"].dataType.simpleString()
-    checked = blocks.mapInArrow(partial(_verified, levels), f"id {kind}, leaf string, subroot string, proof_sha256 string, folded_root string")
+    checked = blocks.mapInArrow(partial(_verified, levels, shared), f"id {kind}, leaf string, subroot string, proof_sha256 string, folded_root string")
     found = root.select("digest").first()
     whole = F.lit(found["digest"] if found else None).cast("string")
     return checked.select(F.col("id").alias(id), "leaf", "subroot", whole.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == whole).alias("verified"))
