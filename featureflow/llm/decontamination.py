@@ -14,20 +14,33 @@ shingles that match.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureflow.llm.common import sent_if_small
 from featureflow.session import materialise
 
+log = logging.getLogger("featureflow")
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
+def _words() -> Column:
+    """Runs of letters and digits in lower case."""
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"))
+
+
 def _with_words(table: DataFrame) -> DataFrame:
-    """Add ``words``: runs of letters and digits in lower case; rows too short for a shingle go."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"))
-    return table.withColumn("words", words).where(F.size("words") >= SHINGLE_WORDS)
+    """Add ``words``; rows too short for a shingle go."""
+    return table.withColumn("words", _words()).where(F.size("words") >= SHINGLE_WORDS)
+
+
+def unsearchable_items(items: DataFrame) -> DataFrame:
+    """The benchmark items that are too short to be told from ordinary prose, null texts included."""
+    return items.where(F.coalesce(F.size(_words()), F.lit(0)) < SHINGLE_WORDS)
 
 
 def _shingles(combine) -> Column:
@@ -55,12 +68,15 @@ def find_contained_items(docs: DataFrame, items: DataFrame, containment: float =
     """Pairs ``doc_id``, ``item_id`` with their ``containment`` where it reaches the threshold.
 
     ``items`` has the columns ``item_id`` and ``text``. Items and documents of fewer than five
-    words, null texts included, match nothing. Repeated rows count once; rows that share an id
+    words, null texts included, match nothing; the log tells how many items these are, and
+    ``unsearchable_items`` which. Repeated rows count once; rows that share an id
     but not a text are one document, or several versions of an item of which the best counts.
     Rows without an id aren't searched.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     items = items.select("item_id", "text").distinct()
+    if short := unsearchable_items(items).count():
+        log.warning("%d benchmark items have fewer than %d words and aren't searched", short, SHINGLE_WORDS)
     sketches = sent_if_small(materialise(sketch_items(items, containment)))
     found = _with_words(docs).select("doc_id", F.explode(_shingles(F.xxhash64)).alias("hash")).join(sketches, "hash")
     candidates = sent_if_small(materialise(found.select("doc_id").distinct()))

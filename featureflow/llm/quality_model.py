@@ -94,7 +94,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     sample = labelled_sample(docs, labels, label, rows).withColumn(label, F.col(label).cast("double"))
     calibrates = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(4)) == 0
     fitted = sample.where(~calibrates).select("text", label).repartition(PARTITIONS)
-    sums = [np.array(r["sums"]) for r in fitted.mapInArrow(_sum_equations, "sums array<double>").toLocalIterator()]
+    sums = [np.array(r["sums"]) for r in fitted.mapInArrow(_sum_equations, "sums array<double>").collect()]
     if not sums:
         return np.zeros(len(kernel_features(np.array([text_statistics(None)]))[0])), np.zeros(1), np.zeros(1)
     total = sum(sums)

@@ -25,8 +25,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, p
     alone, not on how the tables are stored. Rows without an id, label or text are left out;
     an id with several labels counts with the least.
     """
-    known = labels.select("doc_id", label).dropna().withColumn("_hash", F.xxhash64("doc_id"))
+    known = labels.select("doc_id", label).dropna().groupBy("doc_id").agg(F.min(label).alias(label)).withColumn("_hash", F.xxhash64("doc_id"))
     order = Window.partitionBy(*[label] * per_label, F.pmod("_hash", F.lit(PARTS))).orderBy("_hash")
     drawn = known.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= max(1, rows // PARTS))
-    drawn = materialise(drawn.groupBy("doc_id").agg(F.min(label).alias(label)))
+    drawn = materialise(drawn.select("doc_id", label))
     return materialise(docs.select("doc_id", "text").dropna().join(sent_if_small(drawn), "doc_id").select("doc_id", "text", label))

@@ -100,7 +100,21 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
 
 def _fingerprints(shingle_words: bytes):
     words = int(shingle_words)
-    return lambda texts: [[fingerprint(t, words) for t in texts]]
+    # the same hash as Spark's xxhash64 of the text; a null hashes to the seed
+    version = lambda t: np.uint64(HASH_SEED if t is None else xxhash.xxh64_intdigest(t.encode(), HASH_SEED)).astype(np.int64)
+    return lambda texts: [[fingerprint(t, words) for t in texts], list(map(version, texts))]
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``version`` (hash of the text), ``fingerprint``, and the group's least of the first two, ``first``."""
+    hashed = materialise(map_texts(docs, _fingerprints, str(shingle_words).encode(), {"fingerprint": pa.int64(), "version": pa.int64()}))
+    prints = hashed.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "version")).alias("least"))
+    roots = connected_components(link_fingerprints(prints.select("fingerprint"), max_bits))
+    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "least"
+    )
+    groups = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    return hashed.join(rooted.join(groups, "root").select("fingerprint", "first"), "fingerprint")
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -110,22 +124,21 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ``component_id`` is the least ``doc_id`` that links lead to. Null and empty texts share
     the fingerprint zero. Repeated rows each appear, in one group.
     """
-    hashed = materialise(map_texts(docs, _fingerprints, str(shingle_words).encode(), {"fingerprint": pa.int64()}))
-    prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    roots = connected_components(link_fingerprints(prints.select("fingerprint"), max_bits))
-    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "least_id"
-    )
-    groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    labels = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return hashed.join(labels, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    print_text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", print_text, F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents with the least id of each near-duplicate group, in all their columns.
+    """One document of each near-duplicate group, that with the least id, in all its columns.
 
-    Ids must be unique for a group to keep exactly one row; a row without an id is kept.
+    Rows that share an id but not a text are told apart by the texts. Of rows equal in both,
+    one is kept. A row without an id is always kept.
     """
-    groups = group_near_duplicates(docs, shingle_words, max_bits)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    key = ["doc_id", "version"]
+    groups = materialise(_grouped(docs, shingle_words, max_bits).where("doc_id IS NOT NULL").select(*key, (F.struct(*key) == F.struct("first.doc_id", "first.version")).alias("stays")))
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    kept = row.join(groups.where("NOT stays").select(*key), key, "left_anti")
+    repeated = materialise(groups.where("stays").groupBy(*key).count().where("count > 1").select(*key))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select("row.*")

@@ -14,7 +14,7 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureflow.llm.common import map_texts
@@ -32,6 +32,9 @@ EARLY_ROUNDS, ROUNDS, STEPS, BATCH, RATE, DECAY = 3, 6, 120, 64, 0.01, 1e-3
 LEAST_TEXTS = 8
 SEED = 11
 
+#: Characters of one piece of an excerpt, a little more than a window of words.
+PIECE = 500
+
 #: Words embedded and windows scored at once.
 WORD_BLOCK, WINDOW_BLOCK = 1 << 16, 1 << 11
 
@@ -205,12 +208,20 @@ def train(texts: list[str], toxic: np.ndarray) -> Weights:
     return weights
 
 
+def excerpts(longest: int) -> Column:
+    """``text``, or of a text of over ``longest`` characters as many from pieces spread evenly over it."""
+    pieces = max(longest // PIECE, 1)
+    step = F.length("text") / pieces
+    cut = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring("text", (i * step).cast("int") + 1, F.lit(PIECE)))
+    return F.when(F.length("text") <= longest, F.col("text")).otherwise(F.array_join(cut, " "))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 1500, longest: int = 20_000) -> Weights | None:
-    """Train on at most ``rows`` documents of each label, of at most ``longest`` characters each.
+    """Train on at most ``rows`` documents of each label, on excerpts of those of over ``longest`` characters.
 
     Returns None if no document has a label; every text then scores 0.
     """
-    sample = labelled_sample(docs.where(F.length("text") <= longest), labels, label, rows, per_label=True).orderBy("doc_id").toPandas()
+    sample = labelled_sample(docs, labels, label, rows, per_label=True).withColumn("text", excerpts(longest)).orderBy("doc_id").toPandas()
     return train(sample["text"].tolist(), sample[label].to_numpy(np.float32)) if len(sample) else None
 
 

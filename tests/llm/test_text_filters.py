@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from featureflow.llm.decontamination import drop_contaminated, find_contained_items
+from featureflow.llm.decontamination import drop_contaminated, find_contained_items, unsearchable_items
 from featureflow.llm.personal_data import detect_personal_data, find_spans, mask, mask_personal_data
 from featureflow.llm.quality_rules import judge_quality, keep_good_texts
 from featureflow.llm.simhash import covering_masks, group_near_duplicates, keep_one_per_group
@@ -169,3 +169,30 @@ def test_empty_tables_give_empty_results(spark):
     for result in (judge_quality(docs), group_near_duplicates(docs), find_contained_items(docs, items), detect_personal_data(docs)):
         assert result.count() == 0
     assert drop_contaminated(table(spark, ["a text"]), items).count() == 1
+
+
+def test_quality_filter_leaves_clashing_columns_alone(spark):
+    good = "The house by the river is old and it was built of stone for a miller."
+    docs = spark.createDataFrame([(1, good, 77, 5, "mine", None), (2, "bad", 1, 2, "x", "en")], "doc_id long, text string, n_words int, n_lines int, _words string, kept string")
+    assert [tuple(r) for r in keep_good_texts(docs).collect()] == [(1, good, 77, 5, "mine", None)]
+    judged = judge_quality(docs).where("doc_id = 1").first()
+    assert (judged.n_words, judged._words, judged.kept) == (16, "mine", True)
+
+
+def test_prose_in_further_languages_is_kept(spark):
+    polish = "Stary dom nad rzeką był zbudowany z kamienia i drewna, a w jego ogrodzie rosły jabłonie, które nie owocowały od lat."
+    finnish = "Vanha talo joen rannalla rakennettiin kivestä, mutta puutarhassa kasvavat omenapuut eivät tuottaneet hedelmiä vuosikausiin ollenkaan."
+    docs = spark.createDataFrame([(1, polish, None), (2, finnish, "fi"), (3, "lorem " * 3 + finnish.replace("a", "x"), "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_good_texts(docs).collect()} >= {1, 2}
+
+
+def test_no_group_is_lost_when_ids_repeat(spark):
+    a, b = "a text about one thing and no other", "something else entirely is written in this one"
+    rows = [(3, a, "x"), (5, b, "x"), (5, a, "x"), (7, b, "x"), (3, a, "x"), (None, a, "x"), (None, a, "x")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, version string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(3, a, "x"), (5, b, "x"), (None, a, "x"), (None, a, "x")], key=repr)
+
+
+def test_short_benchmark_items_are_reported(spark):
+    items = spark.createDataFrame([(1, "only four words here"), (2, None), (3, "this one has five words")], "item_id long, text string")
+    assert sorted(r.item_id for r in unsearchable_items(items).collect()) == [1, 2]
