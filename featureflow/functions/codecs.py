@@ -103,8 +103,8 @@ def _decode_png(buf: bytes) -> np.ndarray | None:
     if depth != 8 or colour not in PNG_CHANNELS or method or filt or interlace or width == 0 or height == 0:
         return None
     channels = PNG_CHANNELS[colour]
-    try:
-        raw = zlib.decompress(b"".join(idat))
+    try:  # a byte beyond the expected size is enough to tell that there are too many
+        raw = zlib.decompressobj().decompress(b"".join(idat), height * (width * channels + 1) + 1)
     except zlib.error:
         return None
     pixels = _unfilter(raw, height, width * channels, channels)
@@ -125,6 +125,37 @@ def decode(buf: bytes | None) -> np.ndarray | None:
     return None
 
 
+def _complete_jpeg(buf: bytes) -> bool:
+    """Whether the end marker follows the image data; those inside embedded previews don't count."""
+    at = 2
+    while at + 4 <= len(buf) and buf[at] == 0xFF:
+        kind, length = buf[at + 1], int.from_bytes(buf[at + 2 : at + 4])
+        if kind == 0xFF:  # a fill byte
+            at += 1
+            continue
+        at += 2 + length
+        while kind == 0xDA:  # image data: up to a marker that isn't a restart or an escaped 0xFF
+            at = buf.find(b"\xff", at)
+            if at < 0 or at + 1 >= len(buf):
+                return False
+            if buf[at + 1] == 0xD9:
+                return True
+            if buf[at + 1] and not 0xD0 <= buf[at + 1] <= 0xD7:
+                break
+            at += 2
+    return False
+
+
+def complete(buf: bytes | None) -> bool:
+    """Whether ``buf`` is a JPEG, PNG or BMP file that wasn't cut off, going by its content."""
+    buf = bytes(buf or b"")
+    if buf.startswith(b"\xff\xd8"):
+        return _complete_jpeg(buf)
+    if buf.startswith(PNG_SIGNATURE):
+        return b"IEND\xaeB`\x82" in buf[-64:]
+    return buf.startswith(b"BM") and 54 < int.from_bytes(buf[2:6], "little") <= len(buf)
+
+
 def to_rgb(pixels: np.ndarray) -> np.ndarray:
     """Three channels: grey is copied to R, G and B; alpha is dropped without blending."""
     channels = pixels.shape[2]

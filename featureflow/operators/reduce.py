@@ -11,10 +11,11 @@ Two facts keep the fit on Spark's JVM side and independent of the row count:
   vectors (zero rows and columns for constant dimensions). ``Correlation.corr`` builds it
   with one partial aggregate per task and a tree reduce, so only a d x d matrix reaches
   the driver, whose size depends on the width alone.
-* For vectors so wide that even d x d is too large, ``method="distributed"`` takes the axes
-  from ``RowMatrix.computeSVD`` on centred, scaled rows. Its distributed Lanczos iteration
-  keeps only a few d-long vectors on the driver. Both methods return k orthonormal axes,
-  also when the rows span fewer directions; the axes beyond those have variance 0.
+* For vectors so wide that even d x d is too large, ``method="distributed"`` multiplies the
+  covariance by a block of a few vectors again and again, always from the raw rows, and takes
+  the axes from all blocks together. The number of passes is fixed. Both methods return k
+  orthonormal axes, also when the rows span fewer directions; the axes beyond those have
+  variance 0.
 
 Signs are fixed so that each axis's largest-magnitude loading is positive (ties go to
 the lowest index), which makes results reproducible across engines and runs.
@@ -22,10 +23,12 @@ the lowest index), which makes results reproducible across engines and runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
@@ -119,65 +122,102 @@ def _dense_axes(vectors: DataFrame, vcol: str, std: np.ndarray, k: int) -> tuple
     return np.maximum(values[order], 0.0), vecs[:, order], float(np.trace(cov))
 
 
-def _distributed_axes(vectors: DataFrame, vcol: str, n: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """(std, variances, axes, total) from the Lanczos SVD of the centred, scaled rows.
+#: A wide fit multiplies the covariance by a block of so many vectors, so many times.
+BLOCK_VECTORS, PASSES = 24, 8
 
-    One scaler pass gives the means and deviations; the rows then stay in the JVM as a
-    DataFrame of vectors that ``RowMatrix`` reads directly, so no 100k-wide row is ever
-    pickled through Python.
+#: Sums of several tasks that one task adds up, when blocks are summed over the cluster.
+SUMS_PER_TASK = 16
+
+
+def product_sums(rows: DataFrame, column: str, block: np.ndarray) -> np.ndarray:
+    """The sum over all rows x of x (x . block), d x l numbers for a d x l ``block``.
+
+    Every core sums its share of the rows. The sums are then added in a tree of tasks, and
+    only the last few reach the driver.
     """
-    from pyspark.mllib.linalg.distributed import RowMatrix
-    from pyspark.mllib.util import MLUtils
-
-    scaler = StandardScaler(inputCol=vcol, outputCol="_centred", withMean=True, withStd=True).fit(vectors)
-    std = np.nan_to_num(np.asarray(scaler.std.toArray(), dtype=float), nan=0.0)
-    centred = MLUtils.convertVectorColumnsFromML(scaler.transform(vectors).select("_centred"), "_centred")
-    matrix = RowMatrix(centred, numRows=n, numCols=len(std))
-    rows = matrix._java_matrix_wrapper._java_model.rows()
-    if not std.any():
-        return std, np.zeros(k), np.eye(len(std), k), 0.0
-    rows.persist(_memory_and_disk(vectors.sparkSession))
-    try:
-        svd = matrix.computeSVD(k, computeU=False)
-    finally:
-        rows.unpersist(False)
-    sing = np.asarray(svd.s.toArray(), dtype=float)
-    variances = np.pad(sing**2 / (n - 1), (0, k - len(sing)))
-    return std, variances, completed_axes(np.asarray(svd.V.toArray(), dtype=float), k), float(np.count_nonzero(std > 0))
-
-
-def completed_axes(axes: np.ndarray, k: int) -> np.ndarray:
-    """``axes`` and as many further unit columns, orthogonal to all others, as make k."""
-    width, found = axes.shape
-    others = np.random.default_rng(0).standard_normal((width, k - found))
-    return np.hstack([axes, np.linalg.qr(np.hstack([axes, others]))[0][:, found:]])
-
-
-def _memory_and_disk(spark: SparkSession):
-    """Memory first, spilling to disk: wide rows must not fail a fit when memory is short."""
-    return spark.sparkContext._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
-
-
-def fit(df: DataFrame, column: str, k: int = 6, method: str = "dense") -> ReductionModel:
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(block)
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1).astype(float)
+                total += x.T @ (x @ block)
+        yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(block.size)
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_buffer())
+        yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
+
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    sums = rows.select(column).coalesce(tasks).mapInArrow(multiply, "total binary")
+    while tasks > SUMS_PER_TASK:
+        tasks = -(-tasks // SUMS_PER_TASK)
+        sums = sums.repartition(tasks).mapInArrow(add, "total binary")
+    return sum(np.frombuffer(part.as_buffer()) for part in sums.toArrow().column(0)).reshape(block.shape)
+
+
+def covariance_times(rows: DataFrame, column: str, n: int, mean: np.ndarray, std: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The sample covariance of the scaled rows times ``block``, in one pass over the raw rows.
+
+    The mean is taken out of the sums afterwards, so no centred copy of the rows is made.
+    """
+    inverse = np.divide(1.0, std, out=np.zeros_like(std), where=std > 0)[:, None]
+    scaled = inverse * block
+    return inverse * (product_sums(rows, column, scaled) - n * np.outer(mean, mean @ scaled)) / (n - 1)
+
+
+def _distributed_axes(rows: DataFrame, column: str, k: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, float]:
+    """(rows, std, variances, axes, total) from a block Krylov space of the scaled covariance."""
+    vectors = rows.select(array_to_vector(F.col(column)).alias("_v"))
+    stats = vectors.select(Summarizer.metrics("count", "mean", "std").summary(F.col("_v")).alias("s")).first()["s"]
+    n, mean = int(stats["count"]), np.asarray(stats["mean"].toArray(), dtype=float)
+    std = np.nan_to_num(np.asarray(stats["std"].toArray(), dtype=float), nan=0.0)
+    _check_fit(n, k, len(std))
+    space, small = np.zeros((len(std), 0)), np.zeros((0, 0))
+    block = np.random.default_rng(0).standard_normal((len(std), BLOCK_VECTORS))
+    for _ in range(PASSES):
+        block = block[:, : len(std) - space.shape[1]]
+        for _ in range(2):  # rounding leaves a little of the earlier blocks, most where nothing new is left
+            block = np.linalg.qr(block - space @ (space.T @ block))[0]
+        space = np.hstack([space, block])
+        block = covariance_times(rows, column, n, mean, std, block)
+        product = space.T @ block
+        small = np.hstack([np.pad(small, ((0, len(product) - len(small)), (0, 0))), product])
+        if space.shape[1] == len(std):
+            break
+    # column blocks hold the products with all blocks up to their own; the matrix is symmetric
+    small = np.triu(small) + np.triu(small, 1).T
+    values, vectors = np.linalg.eigh(small)
+    return n, std, np.maximum(values[::-1][:k], 0.0), space @ vectors[:, ::-1][:, :k], float(np.count_nonzero(std > 0))
+
+
+#: Widest vectors for which a fit holds a d x d matrix on the driver unless told otherwise.
+DENSE_WIDTH = 4096
+
+
+def fit(df: DataFrame, column: str, k: int = 6, method: str | None = None) -> ReductionModel:
     """Fit the scaler and a k-axis PCA on a column of equal-length numeric arrays.
 
     The input must already be validated (see ``tag_vectors``) and should be materialised,
     since the fit reads it several times. ``method`` is 'dense', which holds a d x d matrix
-    on the driver, or 'distributed' for vectors too wide for that.
+    on the driver, or 'distributed' for vectors too wide for that; by default the width decides.
     """
-    if method not in ("dense", "distributed"):
+    if method not in (None, "dense", "distributed"):
         raise ValueError(f"method must be 'dense' or 'distributed', not {method!r}")
     vectors = df.select(array_to_vector(F.col(column)).alias("_v"))
     first = df.select(F.size(F.col(column))).first()
     width = int(first[0]) if first is not None else 0
-    if method == "dense":
+    if (method or ("dense" if width <= DENSE_WIDTH else "distributed")) == "dense":
         n, std = _column_stats(vectors, "_v")
         _check_fit(n, k, width)
         variances, axes, total = _dense_axes(vectors, "_v", std, k)
     else:
-        n = df.count()
-        _check_fit(n, k, width)
-        std, variances, axes, total = _distributed_axes(vectors, "_v", n, k)
+        if width == 0:
+            _check_fit(0, k, width)
+        n, std, variances, axes, total = _distributed_axes(df, column, k)
     return ReductionModel(std, sign_fixed(axes), variances, total, n)
 
 
@@ -223,7 +263,7 @@ def project(df: DataFrame, model: ReductionModel, column: str, prefix: str = "pc
     )
 
 
-def reduce(df: DataFrame, column: str, k: int = 6, method: str = "dense") -> tuple[DataFrame, ReductionModel]:
+def reduce(df: DataFrame, column: str, k: int = 6, method: str | None = None) -> tuple[DataFrame, ReductionModel]:
     """Fit on ``df`` and return every row with its scores, plus the fitted model."""
     model = fit(df, column, k, method)
     return project(df, model, column), model

@@ -147,8 +147,8 @@ def pca_fit_randomized(spark: SparkSession, data_dir: str, oversample: int = 10,
                        power_iterations: int = 4, seed: int = 42) -> DataFrame:
     """Approximate the six leading axes by a randomised range finder (Halko et al. 2011).
 
-    Each power iteration is one distributed pass: every task multiplies its centred,
-    scaled rows by the current d x l basis and sums the d x l products, so the driver
+    Each power iteration is one distributed pass: every task multiplies its
+    rows by the current d x l basis and sums the d x l products, so the driver
     holds d x l numbers however many rows there are.
     """
     model = randomized_fit(usable_feature_rows(spark, data_dir), "features", K, oversample, power_iterations, seed)
@@ -171,32 +171,12 @@ def randomized_fit(df: DataFrame, column: str, k: int, oversample: int = 10,
     d = len(std)
     if k > d:
         raise reduce.ReductionError(f"k = {k} exceeds the vector width {d}")
-    inv = np.divide(1.0, std, out=np.zeros_like(std), where=std > 0)
     width = min(d, k + oversample)
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((d, width)))[0]
     for _ in range(power_iterations + 1):
-        basis = np.linalg.qr(_gram_times(df, column, mean, inv, basis) / (n - 1))[0]
-    small = basis.T @ (_gram_times(df, column, mean, inv, basis) / (n - 1))
+        basis = np.linalg.qr(reduce.covariance_times(df, column, n, mean, std, basis))[0]
+    small = basis.T @ reduce.covariance_times(df, column, n, mean, std, basis)
     values, vecs = np.linalg.eigh((small + small.T) / 2)
     order = np.argsort(values)[::-1][:k]
     axes = reduce.sign_fixed(basis @ vecs[:, order])
     return reduce.ReductionModel(std, axes, np.maximum(values[order], 0.0), float(np.count_nonzero(std > 0)), n)
-
-
-def _gram_times(df: DataFrame, column: str, mean: np.ndarray, inv: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Zᵀ Z · basis for the centred, scaled rows Z, summed per task then across tasks."""
-    import pandas as pd
-
-    d, width = basis.shape
-
-    def partial(batches):
-        acc = np.zeros((d, width))
-        for pdf in batches:
-            if len(pdf):
-                z = (np.stack(pdf[column].to_numpy()).astype(np.float64) - mean) * inv
-                acc += z.T @ (z @ basis)
-        yield pd.DataFrame({"block": [acc.ravel().tolist()]})
-
-    parts = df.select(column).mapInPandas(partial, "block array<double>")
-    summed = parts.rdd.map(lambda r: np.asarray(r[0])).treeReduce(np.add, depth=2)
-    return summed.reshape(d, width)

@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from featureflow.operators import inference
+from featureflow.operators import inference, residual
 from featureflow.plans import corpus, files, images, jobs, reduction
 from featureflow.plans.common import CORPUS_ROOT, model_row
 from featureflow.sources.tables import read_table
 from tests.helpers import current_images
+from tests.test_residual import PREPARATION, SCHEMA, small_layers
 
 
 def reduced(vectors: np.ndarray, fit_on: np.ndarray | None = None, k: int = 6) -> np.ndarray:
@@ -77,6 +78,31 @@ def test_jobs_over_a_live_tree_read_jpeg(spark, sf0001, scratch):
         assert [r.path.rsplit("/", 1)[1] for r in result.quarantine.collect()] == ["broken.jpg"]
 
 
+def test_live_tree_through_a_deep_network(spark, scratch):
+    """Any network fits into the job, wide features get the other fit, and cut-off photographs are set aside."""
+    root = os.path.join(scratch, "photos")
+    for i in range(7):
+        write_jpeg(spark, os.path.join(root, f"Images/Kiwi_{i % 2}", f"{i}.jpg"), 30 * i, 255 - 20 * i, 90)
+    with open(os.path.join(root, "Images/Kiwi_0/0.jpg"), "rb") as f:
+        whole = f.read()
+    for name, content in {"cut.jpg": whole[:-9], "_hidden.jpg": whole, "other.JPG": whole, "empty.jpg": b""}.items():
+        with open(os.path.join(root, "Images/Kiwi_1", name), "wb") as f:
+            f.write(content)
+    network = residual.load_network(spark.createDataFrame(small_layers(), SCHEMA), images_per_task=3, **PREPARATION)
+    found = [
+        jobs.run_local_job(spark, root, network, os.path.join(scratch, method), os.path.join(scratch, method + "-bad"), method)
+        for method in ("dense", "distributed")
+    ]
+    for result in found:
+        got = result.results.toPandas().sort_values("path")
+        assert got["path"].str.rsplit("/", n=1).str[1].tolist() == ["0.jpg", "2.jpg", "4.jpg", "6.jpg", "1.jpg", "3.jpg", "5.jpg"]
+        assert [r.path.rsplit("/", 1)[1] for r in result.quarantine.collect()] == ["cut.jpg"]
+        vectors = np.stack(got["features"]).astype(float)
+        assert vectors.any(axis=1).all()
+        # seven rows span six directions, the last of them with little variance
+        np.testing.assert_allclose(scores(got)[:, :4], reduced(vectors)[:, :4], rtol=1e-3, atol=1e-3)
+
+
 def test_publishing_a_sample(spark, scratch):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     bucket = os.path.join(scratch, "bucket")
