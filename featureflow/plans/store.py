@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureflow.operators import store
+from featureflow.operators import holdings, store
 from featureflow.sources.tables import read_table
 
 
@@ -40,6 +40,16 @@ def reconcile_store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reconcile(listing, object_state(spark, data_dir))
 
 
+def store_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-hours, objects and bytes that each class held in the bucket on every day."""
+    return holdings.daily_usage(read_table(spark, data_dir, "store_events"))
+
+
+def outdated_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many published images were replaced, removed or added since each result file was written."""
+    return holdings.outdated_results(read_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "store_events"))
+
+
 # DuckDB SQL stating what the bucket reports above return, over the tables as views.
 # A notification key is decoded by reading '+' as a space, then %XX escapes as UTF-8.
 STORE_USAGE_SQL = """
