@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from featureflow.functions import paths
 from featureflow.operators import corpus, sampling, store
 from featureflow.plans.common import CORPUS_ROOT, DEFAULT_SEED, TRAINING_ROOT, new_scratch_folder
+from featureflow.session import materialise
 from featureflow.sources import files as filesrc
 from featureflow.sources.tables import current_files, read_table, with_current_bytes
 
@@ -98,15 +99,20 @@ def bucket_keys(spark: SparkSession, bucket: str) -> DataFrame:
     return listed.select(F.substring(F.col("path"), len(qualified) + 1, 1 << 30).alias("key"))
 
 
-def upload_missing(sources: DataFrame, listed_keys: DataFrame, bucket: str) -> DataFrame:
-    """Upload each source (key, content, ...) whose key is not listed; never overwrite or delete.
+def upload_missing(sources: DataFrame, listed_keys: DataFrame, bucket: str, listing: DataFrame | None = None) -> DataFrame:
+    """Upload each source whose key is not listed; never overwrite or delete.
 
-    The listed keys are removed with an anti-join; the writer checks every target once
-    more, so an object that appeared meanwhile is kept. Returns the sources with
-    ``action`` = 'uploaded' or 'skipped'.
+    ``sources`` has ``key`` and ``content``, or ``key`` and ``path`` if ``listing`` has the files'
+    bytes. Then keys alone decide what is sent, and only those files' bytes are fetched. The
+    writer checks every target once more, so an object that appeared meanwhile is kept. Returns
+    the sources with ``action`` = 'uploaded' or 'skipped'.
     """
     planned = store.sync_plan(sources, listed_keys.select("key"))
+    if listing is not None:
+        planned = materialise(planned)
     to_send = planned.where(F.col("action") == "uploaded")
+    if listing is not None:
+        to_send = with_current_bytes(to_send.select("path", "key"), listing)
     written = filesrc.write_file_tree(to_send, bucket, "key", "content", overwrite=False)
     done = written.where(F.col("action") == "written").select(F.col("rel").alias("key"), F.lit(True).alias("_sent"))
     return planned.drop("content").join(done, "key", "left").withColumn(
@@ -133,9 +139,9 @@ def sync_missing_files(spark: SparkSession, data_dir: str, bucket: str | None =
     bucket = bucket or new_scratch_folder(spark, "bucket")
     existing = listed_keys(spark, data_dir).union(bucket_keys(spark, bucket)).distinct()
     listing_table = read_table(spark, data_dir, "image_files")
-    sources = corpus.files_below(listing_table, TRAINING_ROOT, ["path", "length", "content"]) \
+    sources = corpus.files_below(listing_table, TRAINING_ROOT, ["path", "length"]) \
         .withColumn("key", paths.object_key("path", TRAINING_ROOT))
-    return upload_missing(sources, existing, bucket).select("path", "key", "action")
+    return upload_missing(sources, existing, bucket, listing_table).select("path", "key", "action")
 
 
 def check_key_conflicts(sources: DataFrame, listing: DataFrame) -> None:

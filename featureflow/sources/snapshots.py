@@ -12,7 +12,6 @@ existing table can be adopted as it is.
 
 from __future__ import annotations
 
-import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,26 +77,3 @@ def read_version(spark: SparkSession, uri: str, version: int | None, schema: str
 def write_version(df: DataFrame, uri: str, version: int) -> None:
     """Write snapshot ``version``, replacing an incomplete earlier attempt at that number."""
     df.write.mode("overwrite").parquet(f"{uri.rstrip('/')}/snapshot={version}")
-
-
-def remove(uri: str) -> None:
-    """Delete a folder that the caller made."""
-    filesystem, path = _filesystem(uri)
-    filesystem.delete_dir(path)
-
-
-def bucket_folders(uri: str, before: float = math.inf) -> dict[int, str]:
-    """The folder with each bucket's rows: that of the latest committed snapshot which wrote the bucket.
-
-    Snapshots from number ``before`` on are left out.
-    """
-    from pyarrow import fs as pafs
-
-    filesystem, root = _filesystem(uri)
-    found = {}
-    for n in (n for n in committed_snapshots(uri) if n < before):
-        for info in filesystem.get_file_info(pafs.FileSelector(posixpath.join(root, f"snapshot={n}"))):
-            name = posixpath.basename(info.path)
-            if name.startswith("bucket="):
-                found[int(name.removeprefix("bucket="))] = f"{uri.rstrip('/')}/snapshot={n}/{name}"
-    return found
