@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from featureflow.functions import paths
 from featureflow.operators import corpus, sampling, store
 from featureflow.plans.common import CORPUS_ROOT, DEFAULT_SEED, TRAINING_ROOT, new_scratch_folder
-from featureflow.session import materialise
 from featureflow.sources import files as filesrc
 from featureflow.sources.tables import current_files, read_table, with_current_bytes
 
@@ -99,6 +98,17 @@ def bucket_keys(spark: SparkSession, bucket: str) -> DataFrame:
     return listed.select(F.substring(F.col("path"), len(qualified) + 1, 1 << 30).alias("key"))
 
 
+def bytes_to_send(chosen: DataFrame, listing: DataFrame) -> DataFrame:
+    """Attach the bytes of chosen files (path, key).
+
+    The choice is stored first, so that Spark knows how small it is and sends it to where the
+    listing is read: the bytes of other files then stay there.
+    """
+    folder = new_scratch_folder(chosen.sparkSession, "to-send")
+    chosen.write.parquet(folder)
+    return with_current_bytes(chosen.sparkSession.read.parquet(folder), listing)
+
+
 def upload_missing(sources: DataFrame, listed_keys: DataFrame, bucket: str, listing: DataFrame | None = None) -> DataFrame:
     """Upload each source whose key is not listed; never overwrite or delete.
 
@@ -108,11 +118,9 @@ def upload_missing(sources: DataFrame, listed_keys: DataFrame, bucket: str, list
     the sources with ``action`` = 'uploaded' or 'skipped'.
     """
     planned = store.sync_plan(sources, listed_keys.select("key"))
-    if listing is not None:
-        planned = materialise(planned)
     to_send = planned.where(F.col("action") == "uploaded")
     if listing is not None:
-        to_send = with_current_bytes(to_send.select("path", "key"), listing)
+        to_send = bytes_to_send(to_send.select("path", "key"), listing)
     written = filesrc.write_file_tree(to_send, bucket, "key", "content", overwrite=False)
     done = written.where(F.col("action") == "written").select(F.col("rel").alias("key"), F.lit(True).alias("_sent"))
     return planned.drop("content").join(done, "key", "left").withColumn(
