@@ -6,7 +6,7 @@ equal minimisers. Consecutive windows that share one travel as a single packed s
 minimiser's bucket, where sorting brings equal windows together.
 
 A first pass over the minimisers alone finds those that several documents have, and a bit set
-of fixed size keeps the strings of most others at home. Copies of a string are combined
+of these keeps the strings of most others at home. Copies of a string are combined
 before they travel. A bucket of very many different strings, such as that of a line which
 stands between different words in most documents, is split into one bucket per window.
 """
@@ -17,10 +17,12 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from featureflow.llm.common import sent_if_small, slices
 from featureflow.session import materialise, new_folder, ship_package
@@ -36,9 +38,9 @@ CROWD = 1000
 #: Bytes of packed strings among which a task combines copies before they travel.
 COMBINED_BYTES = 32 << 20
 
-#: The bit set of shared minimisers has 2 ** FILTER_BITS bits. The fuller it is, the more
-#: strings travel that need not; it never holds back one that must.
-FILTER_BITS = 26
+#: A bit set has at least eight bits for each of its hashes, up to 2 ** MOST_BITS in all. The
+#: fuller it is, the more travels that need not; it never holds back what must.
+MOST_BITS = 29
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,8 +88,7 @@ def _pack_runs(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         for part in slices(batch):
             words = _split(part.column(1))
             runs = split_runs(words)
-            bit = runs[3] & (1 << FILTER_BITS) - 1
-            text, first, windows, least = (r[shared[bit >> 6] >> (bit & 63) & 1 > 0] for r in runs)
+            text, first, windows, least = (r[_in_bit_set(shared, runs[3])] for r in runs)
             ends = first + windows + WINDOW - 1
             packed = [b" ".join(words[t][a:b]) for t, a, b in zip(text.tolist(), first.tolist(), ends.tolist(), strict=True)]
             ids, versions = (part.column(c).take(pa.array(text)) for c in (0, 2))
@@ -95,15 +96,26 @@ def _pack_runs(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "start", "bucket", "packed"])
 
 
+def _bit_set(hashes: DataFrame) -> np.ndarray:
+    """The hashes in the only column of ``hashes`` as a bit set, in 64-bit parts."""
+    value, hashes = F.col(hashes.columns[0]), materialise(hashes)
+    bits = min(max((8 * hashes.count()).bit_length(), 10), MOST_BITS)
+    part = F.shiftright(value.bitwiseAND((1 << bits) - 1), 6).alias("part")
+    parts = hashes.select(part, value.bitwiseAND(63).cast("int").alias("bit")).groupBy("part").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    found = np.zeros(1 << bits - 6, np.int64)
+    found[parts["part"].to_numpy()] = parts["bits"].to_numpy()
+    return found
+
+
+def _in_bit_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return bits[hashes >> 6 & len(bits) - 1] >> (hashes & 63) & 1 > 0
+
+
 def _shared_minimisers(docs: DataFrame) -> np.ndarray:
-    """Bit set, in 64-bit parts, of the minimisers that more than one document has."""
+    """Bit set of the minimisers that more than one document has."""
     found = docs.select("doc_id", "text").mapInArrow(_minimisers, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, minimiser long")
     shared = found.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    bit = F.col("minimiser").bitwiseAND((1 << FILTER_BITS) - 1)
-    parts = shared.groupBy(F.shiftright(bit, 6).alias("part")).agg(F.expr("bit_or(shiftleft(1L, cast(minimiser & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bits[parts["part"].to_numpy()] = parts["bits"].to_numpy()
-    return bits
+    return _bit_set(shared.select("minimiser"))
 
 
 def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,14 +200,34 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(totals), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def split_texts(texts: DataFrame, repeats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts without a repeat, and those that have one (or, rarely, share a bit with one that has)."""
+    key = F.xxhash64("doc_id", "version")
+    bits = _bit_set(repeats.select(key.alias("key")))
+
+    @pandas_udf("boolean")
+    def marked(keys: pd.Series) -> pd.Series:
+        return pd.Series(_in_bit_set(bits, keys.to_numpy()))
+
+    return texts.where(~marked(key)), texts.where(marked(key))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: its words, how many of them were removed, and the text that is left.
 
     Every word goes that a repeated window covers; the first document with a window keeps it.
     Kept words are joined by one space. A null text counts as empty, a document without an id
     is kept whole, and rows that share an id don't count as repeats of each other.
+
+    Passages go to where the texts are read. If they are too many to be sent everywhere, only
+    the texts that have some are shuffled.
     """
-    repeats = sent_if_small(materialise(find_repeats(docs)))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).join(repeats, ["doc_id", "version"], "left")
+    repeats = materialise(find_repeats(docs))
+    texts, sent = docs.select("doc_id", "text", F.xxhash64("text").alias("version")), sent_if_small(repeats)
+    if sent is repeats:
+        whole, others = split_texts(texts, repeats)
+        texts = others.join(repeats, ["doc_id", "version"], "left").unionByName(whole, allowMissingColumns=True)
+    else:
+        texts = texts.join(sent, ["doc_id", "version"], "left")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
     return texts.select("doc_id", "text", "begins", "ends").mapInArrow(_remove, schema)

@@ -2,9 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from featureflow.llm import common, repeated_passages
 from featureflow.llm.common import sent_if_small
-from featureflow.llm import repeated_passages
-from featureflow.llm.repeated_passages import WINDOW, remove_repeats
+from featureflow.llm.repeated_passages import WINDOW, find_repeats, remove_repeats, split_texts
 
 
 def brute_force(rows):
@@ -49,6 +51,18 @@ def test_split_buckets_change_nothing(spark, monkeypatch):
     assert removed(spark, rows) == brute_force(rows)
 
 
+def test_texts_without_a_repeat_stay_where_they_are(spark, monkeypatch):
+    """Without a broadcast, results are the same and only texts with a passage to remove are joined."""
+    monkeypatch.setattr(common, "BROADCAST_BYTES", -1)
+    rows = made_up_rows(3)
+    assert removed(spark, rows) == brute_force(rows)
+    texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.xxhash64("text"))
+    repeats = find_repeats(texts)
+    whole, others = split_texts(texts, repeats)
+    assert whole.count() + others.count() == len(rows) and repeats.count() <= others.count() <= repeats.count() + 5
+    assert whole.join(repeats, ["doc_id", "version"], "left_semi").isEmpty()
+
+
 def test_empty_table(spark):
     assert removed(spark, []) == []
 
