@@ -98,7 +98,9 @@ def _pack_runs(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _bit_set(hashes: DataFrame) -> np.ndarray:
     """The hashes in the only column of ``hashes`` as a bit set, in 64-bit parts."""
-    value, hashes = F.col(hashes.columns[0]), materialise(hashes)
+    value, folder = F.col(hashes.columns[0]), new_folder(hashes.sparkSession, "hashes")
+    hashes.write.parquet(folder)  # a fifth of the size of a checkpoint
+    hashes = hashes.sparkSession.read.parquet(folder)
     bits = min(max((8 * hashes.count()).bit_length(), 10), MOST_BITS)
     part = F.shiftright(value.bitwiseAND((1 << bits) - 1), 6).alias("part")
     parts = hashes.select(part, value.bitwiseAND(63).cast("int").alias("bit")).groupBy("part").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
