@@ -38,7 +38,7 @@ CROWD = 1000
 #: Bytes of packed strings among which a task combines copies before they travel.
 COMBINED_BYTES = 32 << 20
 
-#: A bit set has at least eight bits for each of its hashes, up to 2 ** MOST_BITS in all. The
+#: A bit set has at least 32 bits for each of its hashes, up to 2 ** MOST_BITS in all. The
 #: fuller it is, the more travels that need not; it never holds back what must.
 MOST_BITS = 29
 
@@ -99,9 +99,9 @@ def _pack_runs(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _bit_set(hashes: DataFrame) -> np.ndarray:
     """The hashes in the only column of ``hashes`` as a bit set, in 64-bit parts."""
     value, folder = F.col(hashes.columns[0]), new_folder(hashes.sparkSession, "hashes")
-    hashes.write.parquet(folder)  # a fifth of the size of a checkpoint
+    hashes.write.parquet(folder)
     hashes = hashes.sparkSession.read.parquet(folder)
-    bits = min(max((8 * hashes.count()).bit_length(), 10), MOST_BITS)
+    bits = min(max((32 * hashes.count()).bit_length(), 10), MOST_BITS)
     part = F.shiftright(value.bitwiseAND((1 << bits) - 1), 6).alias("part")
     parts = hashes.select(part, value.bitwiseAND(63).cast("int").alias("bit")).groupBy("part").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     found = np.zeros(1 << bits - 6, np.int64)
