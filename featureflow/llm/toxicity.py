@@ -179,10 +179,13 @@ def worst_windows(weights: Weights, words: Words) -> tuple[np.ndarray, np.ndarra
 def train(texts: list[str], toxic: np.ndarray) -> Weights:
     """Fit the network to texts and their labels, 1 for toxic, by Adam steps."""
     random, weights, words = np.random.default_rng(SEED), new_weights(), Words(texts)
-    mean, spread = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
     found = np.unique(np.repeat(np.arange(len(texts)), words.counts) * WORD_BUCKETS + words.words) % WORD_BUCKETS
-    common = np.bincount(found, minlength=WORD_BUCKETS)[:, None] >= LEAST_TEXTS
-    weights["words"] *= common
+    common = np.bincount(found, minlength=WORD_BUCKETS) >= LEAST_TEXTS
+    weights["words"] *= common[:, None]
+    # only common words have embeddings of their own, so steps leave the rest of the large table alone
+    own, row_of = np.flatnonzero(common), np.cumsum(common) - 1
+    learned = weights | {"words": weights["words"][own]}
+    mean, spread = ({k: np.zeros_like(w) for k, w in learned.items()} for _ in range(2))
     done = 0
     for part in range(ROUNDS):
         text, first, length = words.windows() if part < EARLY_ROUNDS else worst_windows(weights, words)
@@ -195,16 +198,17 @@ def train(texts: list[str], toxic: np.ndarray) -> Weights:
             slopes, to_inputs = backward(weights, seen, ((_sigmoid(logits) - toxic[text[chosen]]) / len(chosen)).astype(np.float32))
             to_inputs = to_inputs.reshape(len(at), -1)
             grams, _, lengths = words.grams_of(at)
-            slopes["words"], slopes["letters"] = np.zeros_like(weights["words"]), np.zeros_like(weights["letters"])
-            np.add.at(slopes["words"], words.words[at], to_inputs[:, :EMBEDDING])
+            slopes["words"], slopes["letters"] = np.zeros_like(learned["words"]), np.zeros_like(weights["letters"])
+            known = common[words.words[at]]
+            np.add.at(slopes["words"], row_of[words.words[at][known]], to_inputs[known, :EMBEDDING])
             np.add.at(slopes["letters"], grams, np.repeat(to_inputs[:, EMBEDDING:] / lengths[:, None], lengths, axis=0))
-            slopes["words"] *= common
             done += 1
             rate = RATE * (1 - done / (ROUNDS * STEPS + 1))
             for k, slope in slopes.items():
                 mean[k] += 0.1 * (slope - mean[k])
                 spread[k] += 0.01 * (slope * slope - spread[k])
-                weights[k] -= rate * (mean[k] / (1 - 0.9**done) / (np.sqrt(spread[k] / (1 - 0.99**done)) + 1e-6) + DECAY * weights[k])
+                learned[k] -= rate * (mean[k] / (1 - 0.9**done) / (np.sqrt(spread[k] / (1 - 0.99**done)) + 1e-6) + DECAY * learned[k])
+            weights["words"][own] = learned["words"]
     return weights
 
 
