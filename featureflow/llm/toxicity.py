@@ -176,6 +176,12 @@ def worst_windows(weights: Weights, words: Words) -> tuple[np.ndarray, np.ndarra
     return text[worst], first[worst], length[worst]
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row of ``table``, value by value: NumPy is much slower on whole rows."""
+    width = table.shape[1]
+    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.astype(table.dtype).ravel())
+
+
 def train(texts: list[str], toxic: np.ndarray) -> Weights:
     """Fit the network to texts and their labels, 1 for toxic, by Adam steps."""
     random, weights, words = np.random.default_rng(SEED), new_weights(), Words(texts)
@@ -200,8 +206,8 @@ def train(texts: list[str], toxic: np.ndarray) -> Weights:
             grams, _, lengths = words.grams_of(at)
             slopes["words"], slopes["letters"] = np.zeros_like(learned["words"]), np.zeros_like(weights["letters"])
             known = common[words.words[at]]
-            np.add.at(slopes["words"], row_of[words.words[at][known]], to_inputs[known, :EMBEDDING])
-            np.add.at(slopes["letters"], grams, np.repeat(to_inputs[:, EMBEDDING:] / lengths[:, None], lengths, axis=0))
+            _add_rows(slopes["words"], row_of[words.words[at][known]], to_inputs[known, :EMBEDDING])
+            _add_rows(slopes["letters"], grams, np.repeat(to_inputs[:, EMBEDDING:] / lengths[:, None], lengths, axis=0))
             done += 1
             rate = RATE * (1 - done / (ROUNDS * STEPS + 1))
             for k, slope in slopes.items():
