@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import map_texts
+from featureflow.llm.common import map_texts, slices
 
 #: Least score of a span that counts as personal data.
 ACCEPTED = 0.6
@@ -209,8 +209,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("string")
-    def masked(texts):
-        return texts.map(mask, na_action="ignore")
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.record_batch([texts], ["text"]), column=0)
+        return pa.concat_arrays([pa.array([t and mask(t) for t in part.column(0).to_pylist()], texts.type) for part in parts] or [texts])
 
     return docs.withColumn("text", masked("text"))
