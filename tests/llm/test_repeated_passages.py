@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from featureflow.llm import common, repeated_passages
 from featureflow.llm.common import sent_if_small
-from featureflow.llm.repeated_passages import WINDOW, find_repeats, remove_repeats, split_texts
+from featureflow.llm.repeated_passages import WINDOW, find_repeats, remove_repeats, split_texts, stretches
 
 
 def brute_force(rows):
@@ -74,3 +74,9 @@ def test_only_small_tables_are_broadcast(spark):
     arrays = spark.range(5000).selectExpr("id", "sequence(1, if(id = 7, null, 1000)) AS found")
     assert is_sent(arrays.limit(3000)) and not is_sent(arrays)
     assert is_sent(spark.range(0)) and not is_sent(spark.range(5000).selectExpr("repeat('x', 10000) AS text"))
+
+
+def test_consecutive_repeated_windows_travel_as_one_stretch(spark):
+    hits = [(0, 5), (1, 5), (2, 5), (3, 2), (6, 2), (7, 2)]
+    rows = spark.createDataFrame([(hits,)], "hits array<struct<step int, first long>>")
+    assert [tuple(s) for s in rows.select(stretches("hits")).first()[0]] == [(0, 2, 5), (3, 3, 2), (6, 7, 2)]
