@@ -67,6 +67,11 @@ def test_fit_gives_all_axes_when_rows_span_fewer(spark, method, width):
     assert model.variances[3] > 0 and np.isclose(model.variances.sum(), width)
 
 
+def test_wide_rows_are_not_shuffled(spark):
+    rows = frame(spark, structured(40, 5000, 8)).repartition(3)
+    assert reduction.reduce_wide(rows, "v").rdd.getNumPartitions() == 3
+
+
 def test_fit_of_constant_rows(spark):
     df = frame(spark, np.ones((4, 5)))
     for method in ("dense", "distributed"):
