@@ -27,7 +27,7 @@ class KeyConflictError(ValueError):
 
 def scan_class_folders(spark: SparkSession, folder_glob: str) -> DataFrame:
     """Every visible, non-empty file directly inside each folder matched by ``folder_glob``."""
-    return filesrc.scan_files(spark, folder_glob)
+    return filesrc.scan_large_tree(spark, folder_glob)
 
 
 def scan_jpg_tree(spark: SparkSession, root: str, name_glob: str = "*.jpg") -> DataFrame:
