@@ -32,7 +32,7 @@ def scan_class_folders(spark: SparkSession, folder_glob: str) -> DataFrame:
 
 def scan_jpg_tree(spark: SparkSession, root: str, name_glob: str = "*.jpg") -> DataFrame:
     """Every visible, non-empty file at any depth below ``root`` whose name matches ``name_glob``."""
-    return filesrc.scan_files(spark, root, recursive=True, name_glob=name_glob)
+    return filesrc.scan_large_tree(spark, root, recursive=True, name_glob=name_glob)
 
 
 def current_table(listing: DataFrame, columns: list[str]) -> DataFrame:
